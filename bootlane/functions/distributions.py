@@ -3,19 +3,18 @@
 Spark SQL has no normal CDF, normal quantile or t distribution.  Where the
 argument is fixed when the plan is built (a confidence level), the value is
 computed here in Python and passed as a literal.  Where it differs by group
-(a BCa bias correction, a t quantile for each group's size), it is built as a
-Column expression that runs inside the JVM:
+(a BCa bias correction, a t quantile for each group's size), it is a Column:
 
-* ``norm_cdf``: the power series 0.5 + phi(x) * sum x^(2k+1) / (2k+1)!!, summed
-  with ``aggregate`` over a fixed number of terms.  All terms are positive, so
-  there is no cancellation, and 160 terms reach double precision for |x| < 9.
-* ``norm_ppf``: Newton steps on ``norm_cdf`` from Tukey's lambda approximation.
+* ``norm_cdf``, ``norm_ppf``: the exact standard-library functions in an
+  Arrow-batched pandas UDF.  They are only applied to tables with one row per
+  group, never to data rows.
 * ``t_quantile``: a literal table for small degrees of freedom, worked out in
   Python from the exact finite series of the t distribution, and the
   four-term Cornish-Fisher expansion (Abramowitz & Stegun 26.7.5) above it.
 * ``t_central_prob``: P(|T| <= t) from the exact finite series
   (Abramowitz & Stegun 26.7.3-4) for moderate degrees of freedom, and the
-  first-order expansion in 1/df above that.
+  first-order expansion in 1/df above that, again in a pandas UDF over one
+  row per group.
 """
 
 from __future__ import annotations
@@ -23,8 +22,11 @@ from __future__ import annotations
 import math
 from statistics import NormalDist
 
+import pandas as pd
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _STD = NormalDist()
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
@@ -33,7 +35,6 @@ _SQRT_2PI = math.sqrt(2.0 * math.pi)
 T_TABLE_MAX_DF = 200
 # Degrees of freedom up to which P(|T| <= t) is summed exactly.
 T_SERIES_MAX_DF = 100000
-_CDF_TERMS = 160
 
 
 # ---------------------------------------------------------------- Python side
@@ -113,33 +114,30 @@ def norm_pdf(x: Column) -> Column:
     return F.exp(-(x * x) / F.lit(2.0)) / F.lit(_SQRT_2PI)
 
 
-def norm_cdf(x: Column) -> Column:
-    """Standard normal CDF of a double Column, to about double precision."""
-    xc = F.least(F.greatest(x.cast("double"), F.lit(-9.0)), F.lit(9.0))
-    x2 = xc * xc
-    acc0 = F.struct(xc.alias("term"), xc.alias("total"))
+def _cdf_values(x: pd.Series) -> pd.Series:
+    return x.map(lambda v: None if v is None or math.isnan(v) else _STD.cdf(v)).astype("float64")
 
-    def step(acc, k):
-        term = acc["term"] * x2 / (F.lit(2.0) * k.cast("double") + F.lit(1.0))
-        return F.struct(term.alias("term"), (acc["total"] + term).alias("total"))
 
-    series = F.aggregate(F.sequence(F.lit(1), F.lit(_CDF_TERMS)), acc0, step)["total"]
-    value = F.lit(0.5) + norm_pdf(xc) * series
-    value = F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0))
-    return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(value)
+def _ppf_values(p: pd.Series) -> pd.Series:
+    return p.map(lambda v: _STD.inv_cdf(v) if v is not None and 0.0 < v < 1.0 else None).astype("float64")
 
 
-def norm_ppf(p: Column, steps: int = 6) -> Column:
-    """Standard normal quantile of a probability Column; null outside (0, 1)."""
-    pc = p.cast("double")
-    # Tukey's lambda approximation as the starting point, then Newton steps.
-    start = F.lit(4.91) * (F.pow(pc, F.lit(0.14)) - F.pow(F.lit(1.0) - pc, F.lit(0.14)))
+def norm_cdf(x: Column) -> Column:
+    """Standard normal CDF of a double Column.
 
-    def newton(z, _i):
-        return z - (norm_cdf(z) - pc) / F.greatest(norm_pdf(z), F.lit(1e-300))
+    Meant for tables with one row per group (BCa levels), where a vectorised
+    Python call over the exact standard-library function is cheaper than any
+    long Spark expression.
+    """
+    return F.pandas_udf(_cdf_values, T.DoubleType())(x.cast("double"))
 
-    z = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, newton)
-    return F.when((pc > F.lit(0.0)) & (pc < F.lit(1.0)), z)
+
+def norm_ppf(p: Column) -> Column:
+    """Standard normal quantile of a probability Column; null outside (0, 1).
+
+    For tables with one row per group, as ``norm_cdf``.
+    """
+    return F.pandas_udf(_ppf_values, T.DoubleType())(p.cast("double"))
 
 
 def t_ppf_table(p: float, max_df: int = T_TABLE_MAX_DF) -> list[float]:
@@ -167,46 +165,38 @@ def t_quantile(p: float, df: Column) -> Column:
             .otherwise(expansion))
 
 
+def _t_central_prob_any(t: float, df: int) -> float:
+    if df <= T_SERIES_MAX_DF:
+        return py_t_central_prob(t, df)
+    phi = math.exp(-t * t / 2.0) / _SQRT_2PI
+    return 2.0 * py_norm_cdf(t) - 1.0 - 2.0 * phi * (t ** 3 + t) / (4.0 * df)
+
+
 def t_central_prob(t: float, df: Column) -> Column:
     """P(|T| <= t) for Student's t at a fixed t and a Column of integer df.
 
     Exact finite series up to ``T_SERIES_MAX_DF``; beyond it the first-order
     expansion P = (2 Phi(t) - 1) - 2 phi(t) (t^3 + t) / (4 df), whose error
-    there is about 0.1 / df^2, below 1e-11.  Null where df < 1.
+    there is about 0.1 / df^2, below 1e-11.  Null where df < 1.  For tables
+    with one row per group.
     """
     t = abs(float(t))
-    d = df.cast("long")
-    dd = df.cast("double")
-    theta = F.atan(F.lit(t) / F.sqrt(dd))
-    c2 = F.pow(F.cos(theta), F.lit(2.0))
-    s = F.sin(theta)
-
-    def even_step(acc, j):
-        term = acc["term"] * c2 * (F.lit(2.0) * j - F.lit(1.0)) / (F.lit(2.0) * j)
-        return F.struct(term.alias("term"), (acc["total"] + term).alias("total"))
-
-    def odd_step(acc, j):
-        term = acc["term"] * c2 * (F.lit(2.0) * j) / (F.lit(2.0) * j + F.lit(1.0))
-        return F.struct(term.alias("term"), (acc["total"] + term).alias("total"))
-
-    one = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total"))
-    n_even = F.floor(d / F.lit(2)).cast("long") - F.lit(1)
-    n_odd = F.floor((d - F.lit(1)) / F.lit(2)).cast("long") - F.lit(1)
-    even_sum = F.when(n_even < F.lit(1), F.lit(1.0)).otherwise(
-        F.aggregate(F.sequence(F.lit(1).cast("long"), F.greatest(n_even.cast("long"), F.lit(1).cast("long"))),
-                    one, lambda acc, j: even_step(acc, j.cast("double")))["total"])
-    odd_sum = F.when(n_odd < F.lit(1), F.lit(1.0)).otherwise(
-        F.aggregate(F.sequence(F.lit(1).cast("long"), F.greatest(n_odd.cast("long"), F.lit(1).cast("long"))),
-                    one, lambda acc, j: odd_step(acc, j.cast("double")))["total"])
-    even_val = s * even_sum
-    odd_val = F.lit(2.0 / math.pi) * (theta + s * F.cos(theta) * odd_sum)
-    one_val = F.lit(2.0 / math.pi) * theta
-    phi = math.exp(-t * t / 2.0) / _SQRT_2PI
-    base = 2.0 * py_norm_cdf(t) - 1.0
-    c1 = 2.0 * phi * (t ** 3 + t) / 4.0
-    expansion = F.lit(base) - F.lit(c1) / dd
-    return (F.when(d < F.lit(1), F.lit(None).cast("double"))
-            .when(d == F.lit(1), one_val)
-            .when(d > F.lit(T_SERIES_MAX_DF), expansion)
-            .when(d % F.lit(2) == F.lit(0), even_val)
-            .otherwise(odd_val))
+
+    def central(d: pd.Series) -> pd.Series:
+        return d.map(lambda v: None if v is None or pd.isna(v) or v < 1
+                     else _t_central_prob_any(t, int(v))).astype("float64")
+
+    return F.pandas_udf(central, T.DoubleType())(df.cast("long"))
+
+
+def _ppf_pairs(p1: pd.Series, p2: pd.Series) -> pd.Series:
+    def one(a, b):
+        return [_STD.inv_cdf(a) if a is not None and 0.0 < a < 1.0 else None,
+                _STD.inv_cdf(b) if b is not None and 0.0 < b < 1.0 else None]
+    return pd.Series([one(a, b) for a, b in zip(p1, p2)])
+
+
+def norm_ppf_pair(p1: Column, p2: Column) -> Column:
+    """Normal quantiles of two probability Columns as one 2-element array (one row per group)."""
+    udf = F.pandas_udf(_ppf_pairs, T.ArrayType(T.DoubleType()))
+    return udf(p1.cast("double"), p2.cast("double"))

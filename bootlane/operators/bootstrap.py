@@ -46,7 +46,8 @@ class Replicates:
 
     def __init__(self, df: DataFrame, value: str | Column, key: Sequence[str], by: Sequence[str] = (),
                  kind: str = "poisson", replicates: int = 1000, seed: int = 42,
-                 partitions: int | None = None, block_rows: int = DEFAULT_BLOCK_ROWS):
+                 partitions: int | None = None, block_rows: int = DEFAULT_BLOCK_ROWS,
+                 colocate_groups: bool = False):
         if kind not in KINDS:
             raise ValueError(f"unknown resampling kind {kind!r}; use 'poisson' or 'pure'")
         check_replicates(replicates)
@@ -56,7 +57,7 @@ class Replicates:
         self.seed = int(seed)
         self.rows, self.stats = prepare(df, value, as_list(key), self.by, self.seed)
         if kind == "poisson":
-            self.sums = poisson_sums(self.rows, self.by, self.replicates, partitions)
+            self.sums = poisson_sums(self.rows, self.by, self.replicates, partitions, colocate_groups)
         else:
             blocked = assign_blocks(self.rows, self.stats, self.by, block_rows)
             totals = block_totals(blocked, self.by, self.replicates, self.seed)

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bootlane.functions.distributions import norm_cdf, norm_ppf, py_norm_ppf, t_quantile
+from bootlane.functions.distributions import norm_cdf, norm_ppf, norm_ppf_pair, py_norm_ppf, t_quantile
 from bootlane.operators.groups import as_list, join_on_groups
 
 BOOTSTRAP_METHODS = ("percentile", "basic", "student", "bca")
@@ -104,8 +104,9 @@ def order_quantile(arr: Column, size: Column, p: float) -> Column:
     v1 = size.cast("double") + F.lit(1.0)
     k = F.floor(v1 * F.lit(float(p))).cast("int")
     zp = F.lit(py_norm_ppf(float(p)))
-    zk = norm_ppf(k.cast("double") / v1)
-    zk1 = norm_ppf((k + F.lit(1)).cast("double") / v1)
+    # Both neighbouring normal quantiles come from one call on a 2-element array.
+    zz = norm_ppf_pair(k.cast("double") / v1, (k + F.lit(1)).cast("double") / v1)
+    zk, zk1 = zz.getItem(0), zz.getItem(1)
     r = (zp - zk) / (zk1 - zk)
     vk = F.try_element_at(arr, F.greatest(k, F.lit(1)))
     vk1 = F.try_element_at(arr, F.least(k + F.lit(1), size))
@@ -131,6 +132,24 @@ def centred_moments(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.groupBy(*by).agg(*aggs) if by else rows.agg(*aggs)
 
 
+def bca_levels(j: DataFrame, p_lo: float, p_hi: float) -> DataFrame:
+    """Add the BCa-adjusted quantile levels ``_g_lo`` and ``_g_hi`` to one row per group.
+
+    z0 = Phi^-1(share of replicate means below m), a = sum d^3 / (6 (sum d^2)^1.5),
+    g(p) = Phi(z0 + (z0 + z_p) / (1 - a (z0 + z_p))).  Each value is its own
+    projection, so the normal functions run once per group.
+    """
+    j = j.withColumn("_z0", norm_ppf(F.col("_below").cast("double") / F.col("_V").cast("double")))
+    acc = F.coalesce(F.try_divide(F.col("_sd3"), F.lit(6.0) * F.pow(F.col("_sd2"), F.lit(1.5))), F.lit(0.0))
+    j = j.withColumn("_acc", acc)
+    for name, p in (("_zz_lo", p_lo), ("_zz_hi", p_hi)):
+        j = j.withColumn(name, F.col("_z0") + F.lit(py_norm_ppf(p)))
+    for name, zz in (("_g_lo", "_zz_lo"), ("_g_hi", "_zz_hi")):
+        arg = F.col("_z0") + F.col(zz) / (F.lit(1.0) - F.col("_acc") * F.col(zz))
+        j = j.withColumn(name, norm_cdf(arg))
+    return j
+
+
 def bootstrap_endpoints(summary: DataFrame, stats: DataFrame, by: Sequence[str], methods: Sequence[str],
                         level: float = 0.95, quantile_rule: str = "linear", min_spread: float | None = None,
                         accel: DataFrame | None = None) -> DataFrame:
@@ -149,6 +168,8 @@ def bootstrap_endpoints(summary: DataFrame, stats: DataFrame, by: Sequence[str],
     j = join_on_groups(stats, summary, by, how="left")
     if accel is not None:
         j = join_on_groups(j, accel, by, how="left")
+    if "bca" in methods and accel is not None:
+        j = bca_levels(j, p_lo, p_hi)
     m, s, n = F.col("m"), F.col("s"), F.col("n")
     mb, V, tb, Vt = F.col("_mb"), F.col("_V"), F.col("_tb"), F.col("_Vt")
     constant = (n >= F.lit(2)) & (F.col("xmin") == F.col("xmax"))
@@ -172,19 +193,9 @@ def bootstrap_endpoints(summary: DataFrame, stats: DataFrame, by: Sequence[str],
         elif method == "bca":
             if accel is None:
                 raise ValueError("BCa needs the centred moments (accel)")
-            z0 = norm_ppf(F.col("_below").cast("double") / V.cast("double"))
-            a = F.try_divide(F.col("_sd3"), F.lit(6.0) * F.pow(F.col("_sd2"), F.lit(1.5)))
-            a = F.coalesce(a, F.lit(0.0))
-
-            def adjusted(p: float) -> Column:
-                zz = z0 + F.lit(py_norm_ppf(p))
-                return norm_cdf(z0 + zz / (F.lit(1.0) - a * zz))
-
             one_sided = (F.col("_below") <= F.lit(0)) | (F.col("_below") >= V)
-            lo = F.when(~one_sided, q(mb, V, adjusted(p_lo)) if quantile_rule == "linear"
-                        else linear_quantile(mb, V, adjusted(p_lo)))
-            hi = F.when(~one_sided, q(mb, V, adjusted(p_hi)) if quantile_rule == "linear"
-                        else linear_quantile(mb, V, adjusted(p_hi)))
+            lo = F.when(~one_sided, linear_quantile(mb, V, F.col("_g_lo")))
+            hi = F.when(~one_sided, linear_quantile(mb, V, F.col("_g_hi")))
         else:
             raise ValueError(f"unknown bootstrap method {method!r}")
         if min_spread is not None and method in ("percentile", "basic", "student", "bca"):

@@ -78,15 +78,23 @@ def prepare(df: DataFrame, value, key: Sequence[str], by: Sequence[str], seed: i
     return rows, stats
 
 
-def poisson_sums(rows: DataFrame, by: Sequence[str], replicates: int, partitions: int | None = None) -> DataFrame:
+def poisson_sums(rows: DataFrame, by: Sequence[str], replicates: int, partitions: int | None = None,
+                 colocate_groups: bool = False) -> DataFrame:
     """Moment sums per group and Poisson replicate b = 1 .. replicates.
 
     Every (group, b) pair has a row; W = 0 marks an empty replicate.
+
+    Rows are spread over the fan-out tasks by their row hash, so a hot group
+    is split evenly.  With ``colocate_groups`` they are spread by group
+    instead, so every group is whole in one task and the partial aggregate is
+    already final; use it for many small groups (samples of ten rows), where
+    otherwise each task would send (groups x B) partial rows.
     """
     by = list(by)
     spark = rows.sparkSession
     n_tasks = fanout_partitions(spark, partitions)
-    base = rows.select(*by, "_a", "_c", "_d").repartition(n_tasks, "_a", "_c")
+    spread = by if (colocate_groups and by) else ["_a", "_c"]
+    base = rows.select(*by, "_a", "_c", "_d").repartition(n_tasks, *spread)
     fan = with_uniform(base.withColumn("b", replicate_axis(replicates)), "_a", "_c", "b")
     # No filter on zero weights: the optimizer would push it below the mixing
     # projections and inline the whole chain into the predicate.  Zero
@@ -336,3 +344,42 @@ def replicate_sums(df: DataFrame, value, key: Sequence[str], by: Sequence[str] =
         blocked, totals, stats = classic_setup(df, value, key, by, replicates, seed, block_rows)
         return pure_sums(blocked, totals, by, seed), stats
     raise ValueError(f"unknown resampling kind {kind!r}; use 'poisson' or 'pure'")
+
+
+def pure_draw_rows(blocked: DataFrame, totals: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
+    """Every classic draw as a row: ``*by, b, _blk, _local, _key``.
+
+    ``_local`` numbers the draws of one replicate within one block from 0;
+    ``_key`` names the drawn row.  For small replicate counts (one resample
+    kept as a table), where the draws themselves are the output.
+    """
+    by = list(by)
+    fields = [f for f in blocked.schema.fields if f.name in by] + [
+        T.StructField("b", T.LongType()),
+        T.StructField("_blk", T.LongType()),
+        T.StructField("_local", T.LongType()),
+        T.StructField("_key", T.StringType()),
+    ]
+    schema = T.StructType(fields)
+
+    def per_block(pdf_rows: pd.DataFrame, pdf_tot: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf_rows) == 0 or len(pdf_tot) == 0:
+            return pd.DataFrame({f.name: pd.Series(dtype="object") for f in fields})
+        rows, reps, draws, rng, size = _block_draws(pdf_rows, pdf_tot, seed)
+        keys = rows["_key"].to_numpy()
+        blk = int(rows["_blk"].iloc[0])
+        pieces = []
+        for b, cnt in zip(reps, draws):
+            if not cnt:
+                continue
+            pos = rng.integers(0, size, int(cnt))
+            piece = {k: np.repeat(rows[k].iloc[0], int(cnt)) for k in by}
+            piece.update({"b": np.full(int(cnt), b, dtype=np.int64), "_blk": np.full(int(cnt), blk, dtype=np.int64),
+                          "_local": np.arange(int(cnt), dtype=np.int64), "_key": keys[pos]})
+            pieces.append(pd.DataFrame(piece))
+        if not pieces:
+            return pd.DataFrame({f.name: pd.Series(dtype="object") for f in fields})
+        return pd.concat(pieces, ignore_index=True)
+
+    cols = blocked.select(*by, "_gh", "_blk", "_key", "_d")
+    return _cogroup(cols, totals, by).applyInPandas(per_block, schema=schema)
