@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,9 +42,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint root for one run's outputs."""
+    """A new, unique path under the shared checkpoint root for one run's outputs.
+
+    The path itself does not exist yet, so a writer can create it.
+    """
     root = checkpoint_root(spark)
-    path = f"{root}/bootlane-work/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/bootlane-work/{name}-{uuid.uuid4().hex[:12]}"
