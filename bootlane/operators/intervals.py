@@ -202,13 +202,15 @@ def bootstrap_endpoints(summary: DataFrame, stats: DataFrame, by: Sequence[str],
             spread_flat = F.coalesce(F.col("mb_max") - F.col("mb_min"), F.lit(0.0)) < F.lit(float(min_spread))
             lo = F.when(spread_flat & ~constant, F.col("mb_min")).otherwise(lo)
             hi = F.when(spread_flat & ~constant, F.col("mb_max")).otherwise(hi)
-        lo = F.when(single, F.lit(None).cast("double")).when(constant, m).otherwise(lo)
-        hi = F.when(single, F.lit(None).cast("double")).when(constant, m).otherwise(hi)
+        lo = F.when(single, F.lit(None).cast("double")).when(constant, F.col("xmin")).otherwise(lo)
+        hi = F.when(single, F.lit(None).cast("double")).when(constant, F.col("xmin")).otherwise(hi)
         rows.append(F.struct(
             F.lit(method).alias("method"), lo.cast("double").alias("lo"), hi.cast("double").alias("hi"),
             F.coalesce(valid, F.lit(0)).cast("int").alias("valid_replicates"),
         ))
-    out = j.select(*by, "n", F.col("m").alias("estimate"), flat.alias("flat"),
+    # A constant group's mean is its value; avoid the rounding of sum / n.
+    estimate = F.when(constant, F.col("xmin")).otherwise(m)
+    out = j.select(*by, "n", estimate.alias("estimate"), flat.alias("flat"),
                    F.explode(F.array(*rows)).alias("_r"))
     return out.select(*by, F.col("_r.method").alias("method"), "n", "estimate",
                       F.col("_r.lo").alias("lo"), F.col("_r.hi").alias("hi"),
