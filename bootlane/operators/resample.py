@@ -281,7 +281,8 @@ def pure_draw_counts(blocked: DataFrame, totals: DataFrame, by: Sequence[str], s
         out["draws"] = counts
         return out
 
-    cols = blocked.select(*by, *carry, "_gh", "_blk", "_key", "_d")
+    internal = ["_gh", "_blk", "_key", "_d"]
+    cols = blocked.select(*by, *carry, *[c for c in internal if c not in carry])
     return _cogroup(cols, totals, by).applyInPandas(per_block, schema=schema)
 
 
