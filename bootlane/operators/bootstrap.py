@@ -24,6 +24,7 @@ from bootlane.operators.resample import (
     assign_blocks,
     block_totals,
     poisson_sums,
+    poisson_sums_vectorised,
     prepare,
     pure_sums,
 )
@@ -41,13 +42,16 @@ class Replicates:
     """One resampling of one DataFrame: the replicate table and the group statistics.
 
     Build it once and ask for several interval methods or levels; they all
-    read the same replicates.
+    read the same replicates.  ``engine`` picks how Poisson weights are
+    summed: ``vectorised`` (Arrow batches, NumPy matrix products) or
+    ``columns`` (Spark column expressions in one codegen stage); both give
+    the same weights.
     """
 
     def __init__(self, df: DataFrame, value: str | Column, key: Sequence[str], by: Sequence[str] = (),
                  kind: str = "poisson", replicates: int = 1000, seed: int = 42,
                  partitions: int | None = None, block_rows: int = DEFAULT_BLOCK_ROWS,
-                 colocate_groups: bool = False):
+                 colocate_groups: bool = False, engine: str = "vectorised"):
         if kind not in KINDS:
             raise ValueError(f"unknown resampling kind {kind!r}; use 'poisson' or 'pure'")
         check_replicates(replicates)
@@ -57,7 +61,8 @@ class Replicates:
         self.seed = int(seed)
         self.rows, self.stats = prepare(df, value, as_list(key), self.by, self.seed)
         if kind == "poisson":
-            self.sums = poisson_sums(self.rows, self.by, self.replicates, partitions, colocate_groups)
+            fan_out = poisson_sums_vectorised if engine == "vectorised" else poisson_sums
+            self.sums = fan_out(self.rows, self.by, self.replicates, partitions, colocate_groups)
         else:
             blocked = assign_blocks(self.rows, self.stats, self.by, block_rows)
             totals = block_totals(blocked, self.by, self.replicates, self.seed)

@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from bootlane.functions.draws import key_string, poisson_weight, row_hash_columns, with_uniform
 from bootlane.operators.groups import clean_measure, join_on_groups, sample_stats
 
-DEFAULT_BLOCK_ROWS = 20000
+DEFAULT_BLOCK_ROWS = 5000
 MAX_BLOCKS_PER_GROUP = 10000
 REPLICATE_CHUNK = 100
 
@@ -218,7 +218,13 @@ def _cogroup(blocked: DataFrame, totals: DataFrame, by: Sequence[str]):
     by = list(by)
     keys = by + ["_gh", "_blk"]
     tot = totals.withColumn("_gh", _group_hash(by))
-    return blocked.groupBy(*keys).cogroup(tot.groupBy(*keys))
+    # Both sides get an explicit partition count: the blocks are small in bytes
+    # but each carries B times its size in draws, and adaptive execution would
+    # otherwise coalesce them into a few tasks by their byte size.
+    n_tasks = fanout_partitions(blocked.sparkSession)
+    left = blocked.repartition(n_tasks, *keys)
+    right = tot.repartition(n_tasks, *keys)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys))
 
 
 def pure_sums(blocked: DataFrame, totals: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
@@ -384,3 +390,107 @@ def pure_draw_rows(blocked: DataFrame, totals: DataFrame, by: Sequence[str], see
 
     cols = blocked.select(*by, "_gh", "_blk", "_key", "_d")
     return _cogroup(cols, totals, by).applyInPandas(per_block, schema=schema)
+
+
+# ------------------------------------------------------- vectorised fan-out
+
+
+def _poisson_thresholds():
+    from bootlane.functions.draws import poisson1_cdf
+    return np.asarray(poisson1_cdf(), dtype=np.float64)
+
+
+def np_uniform(a: np.ndarray, c: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The keyed uniform of ``with_uniform`` for every (row, replicate): rows x len(b).
+
+    The same 32-bit integer steps and the same floating-point division, so the
+    values are bit-identical to the column expression.
+    """
+    from bootlane.functions.draws import MASK32, MIX, STEP, TWO32
+    a = a.astype(np.uint64)[:, None]
+    c = c.astype(np.uint64)[:, None]
+    x = (a + b.astype(np.uint64)[None, :] * np.uint64(STEP)) & np.uint64(MASK32)
+    x = (((x ^ (x >> np.uint64(16))) * np.uint64(MIX)) & np.uint64(MASK32)) ^ c
+    x = ((x ^ (x >> np.uint64(16))) * np.uint64(MIX)) & np.uint64(MASK32)
+    x = x ^ (x >> np.uint64(16))
+    return (x.astype(np.float64) + 0.5) / TWO32
+
+
+def np_poisson_weights(a: np.ndarray, c: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Poisson(1) weights for every (row, replicate), equal to ``poisson_weight`` of the same draw."""
+    return np.searchsorted(_poisson_thresholds(), np_uniform(a, c, b), side="right")
+
+
+def poisson_sums_vectorised(rows: DataFrame, by: Sequence[str], replicates: int, partitions: int | None = None,
+                            colocate_groups: bool = False, chunk_draws: int = 4_000_000) -> DataFrame:
+    """The same sums as ``poisson_sums``, with the fan-out done on Arrow batches in NumPy.
+
+    Spark still spreads the rows, runs one Python task per partition and
+    shuffles only the (groups x B) partial sums per task; inside a task,
+    each chunk of rows becomes a rows x B weight matrix whose sums are two
+    matrix-vector products, instead of B hash-aggregate updates per row.
+    The weights are bit-identical to the column version.
+    """
+    import pyarrow as pa
+
+    by = list(by)
+    spark = rows.sparkSession
+    n_tasks = fanout_partitions(spark, partitions)
+    spread = by if (colocate_groups and by) else ["_a", "_c"]
+    base = rows.select(*by, "_a", "_c", "_d").repartition(n_tasks, *spread)
+    in_fields = {f.name: f for f in base.schema.fields}
+    out_schema = T.StructType([in_fields[k] for k in by] + [
+        T.StructField("b", T.LongType()), T.StructField("W", T.LongType()),
+        T.StructField("S1", T.DoubleType()), T.StructField("S2", T.DoubleType())])
+    B = int(replicates)
+    reps = np.arange(1, B + 1, dtype=np.int64)
+    rows_per_chunk = max(1, chunk_draws // B)
+
+    def group_codes(batch):
+        if not by:
+            return np.zeros(batch.num_rows, dtype=np.int64)
+        codes = []
+        for k in by:
+            enc = batch.column(k).dictionary_encode()
+            idx = enc.indices.to_numpy(zero_copy_only=False)
+            idx = np.where(enc.indices.is_null().to_numpy(zero_copy_only=False), -1, idx).astype(np.int64)
+            codes.append(idx)
+        stacked = np.stack(codes, axis=1)
+        _, inverse = np.unique(stacked, axis=0, return_inverse=True)
+        return inverse.reshape(-1)
+
+    def fan_out(batches):
+        acc = {}
+        first = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            codes = group_codes(batch)
+            a = batch.column("_a").to_numpy(zero_copy_only=False)
+            c = batch.column("_c").to_numpy(zero_copy_only=False)
+            d = batch.column("_d").to_numpy(zero_copy_only=False).astype(np.float64)
+            keys = [batch.column(k) for k in by]
+            for g in np.unique(codes):
+                sel = np.nonzero(codes == g)[0]
+                gkey = tuple(col[int(sel[0])].as_py() for col in keys)
+                if gkey not in acc:
+                    acc[gkey] = [np.zeros(B, dtype=np.int64), np.zeros(B), np.zeros(B)]
+                    first[gkey] = [col.take(pa.array([int(sel[0])])) for col in keys]
+                w_sum, s1, s2 = acc[gkey]
+                for lo in range(0, len(sel), rows_per_chunk):
+                    part = sel[lo:lo + rows_per_chunk]
+                    w = np_poisson_weights(a[part], c[part], reps)
+                    dp = d[part]
+                    w_sum += w.sum(axis=0)
+                    wf = w.astype(np.float64)
+                    s1 += dp @ wf
+                    s2 += (dp * dp) @ wf
+        for gkey, (w_sum, s1, s2) in acc.items():
+            cols = [arr.take(pa.array(np.zeros(B, dtype=np.int64))) for arr in first[gkey]]
+            arrays = cols + [pa.array(reps), pa.array(w_sum), pa.array(s1), pa.array(s2)]
+            yield pa.RecordBatch.from_arrays(arrays, schema=out_schema_arrow)
+
+    from pyspark.sql.pandas.types import to_arrow_schema
+    out_schema_arrow = to_arrow_schema(out_schema)
+    partial = base.mapInArrow(fan_out, out_schema)
+    return partial.groupBy(*by, "b").agg(F.sum("W").alias("W"), F.sum("S1").alias("S1"), F.sum("S2").alias("S2"))

@@ -151,3 +151,17 @@ def test_dense_index_is_exact_for_keys_with_gaps(spark):
     for g in ("g", "h"):
         mine = sorted((r["k"], r["idx"]) for r in out if r["grp"] == g)
         assert [i for _, i in mine] == list(range(len(mine)))
+
+
+@pytest.mark.parametrize("by", [["grp"], []])
+def test_both_fan_out_engines_give_the_same_replicates(spark, by):
+    from bootlane.operators.resample import poisson_sums, poisson_sums_vectorised, prepare
+    df = _frame(spark, _normal_values(300) + [None], ["a", "b", None] * 100 + ["a"])
+    rows, _ = prepare(df, "value", ["id"], by, 21)
+    cols = {tuple(r[k] for k in by) + (r["b"],): r for r in poisson_sums(rows, by, 150).collect()}
+    vec = {tuple(r[k] for k in by) + (r["b"],): r for r in poisson_sums_vectorised(rows, by, 150).collect()}
+    assert cols.keys() == vec.keys()
+    for k, r in cols.items():
+        assert vec[k]["W"] == r["W"]
+        assert vec[k]["S1"] == pytest.approx(r["S1"], abs=1e-9)
+        assert vec[k]["S2"] == pytest.approx(r["S2"], abs=1e-9)
