@@ -152,10 +152,10 @@ def ci_repeated_trials(spark: SparkSession, base: str, trials: int = 20) -> Data
     independent draws and share one fan-out.
     """
     from bootlane.operators.intervals import bootstrap_endpoints, replicate_moments, summarize_replicates
-    from bootlane.operators.resample import poisson_sums, prepare
+    from bootlane.operators.resample import poisson_sums_vectorised, prepare
 
     rows, stats = prepare(weighings(spark, base), "mass", ["obs_id"], SERIES, SEED)
-    sums = poisson_sums(rows, SERIES, REPLICATES * trials)
+    sums = poisson_sums_vectorised(rows, SERIES, REPLICATES * trials)
     sums = sums.withColumn("trial", (F.floor((F.col("b") - F.lit(1)) / F.lit(REPLICATES)) + F.lit(1)).cast("int"))
     moments = replicate_moments(sums, stats, SERIES, "poisson")
     moments = moments.join(sums.select(*SERIES, "b", "trial"), SERIES + ["b"])

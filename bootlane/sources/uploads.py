@@ -44,7 +44,7 @@ def _strip_cr(line):
 
 def header_ok(line) -> F.Column:
     """A header is valid when, without a leading byte-order mark and spaces, it reads id,mass in any case."""
-    cleaned = F.lower(F.regexp_replace(F.regexp_replace(line, "^﻿", ""), " ", ""))
+    cleaned = F.lower(F.regexp_replace(F.regexp_replace(line, "^\\ufeff", ""), " ", ""))
     return cleaned == F.lit("id,mass")
 
 
