@@ -28,7 +28,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,7 +37,6 @@ from bootlane.operators.groups import clean_measure, join_on_groups, sample_stat
 
 DEFAULT_BLOCK_ROWS = 5000
 MAX_BLOCKS_PER_GROUP = 10000
-REPLICATE_CHUNK = 100
 
 
 def fanout_partitions(spark: SparkSession, partitions: int | None = None) -> int:
@@ -155,20 +154,24 @@ def _seed_words(*values: int) -> list[int]:
     return words
 
 
-def block_totals(blocked: DataFrame, by: Sequence[str], replicates: int, seed: int) -> DataFrame:
+def block_totals(blocked: DataFrame, by: Sequence[str], replicates: int, seed: int,
+                 max_counts_per_call: int = 2_000_000) -> DataFrame:
     """Draws per (group, block, replicate): each replicate's n draws split by block size.
 
     For each group and replicate the counts follow Multinomial(n, size_k / n),
     which is exactly how n uniform draws over the group's rows fall into its
-    blocks.  Replicates are processed in chunks so that one task never holds
-    more than (blocks x chunk) counts.
+    blocks.  A group's replicates are split into as few chunks as keep one
+    call below ``max_counts_per_call`` counts (blocks x replicates), so a
+    group of a few blocks is one call and a huge group never holds more than
+    that bound in one task.
     """
     by = list(by)
-    spark = blocked.sparkSession
+    B = int(replicates)
     sizes = blocked.groupBy(*by, "_gh", "_blk").agg(F.count(F.lit(1)).alias("_size"))
-    n_chunks = (int(replicates) + REPLICATE_CHUNK - 1) // REPLICATE_CHUNK
-    chunks = spark.range(0, n_chunks).withColumnRenamed("id", "_chunk")
-    work = sizes.crossJoin(F.broadcast(chunks))
+    blocks = F.count(F.lit(1)).over(Window.partitionBy(*by, "_gh"))
+    sizes = sizes.withColumn("_nchunks", F.least(F.lit(B).cast("long"), F.ceil(
+        blocks * F.lit(B) / F.lit(float(max_counts_per_call))).cast("long")))
+    work = sizes.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nchunks") - F.lit(1))))
     schema = T.StructType(
         [f for f in work.schema.fields if f.name in by]
         + [T.StructField("_blk", T.LongType()), T.StructField("b", T.LongType()), T.StructField("_draws", T.LongType())]
@@ -178,13 +181,15 @@ def block_totals(blocked: DataFrame, by: Sequence[str], replicates: int, seed: i
     def split(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_blk", kind="stable")
         chunk = int(pdf["_chunk"].iloc[0])
+        n_chunks = int(pdf["_nchunks"].iloc[0])
         gh = int(pdf["_gh"].iloc[0])
-        first = chunk * REPLICATE_CHUNK + 1
-        last = min(int(replicates), first + REPLICATE_CHUNK - 1)
+        per = -(-B // n_chunks)
+        first = chunk * per + 1
+        last = min(B, first + per - 1)
         reps = np.arange(first, last + 1, dtype=np.int64)
         sizes_ = pdf["_size"].to_numpy(dtype=np.int64)
         n = int(sizes_.sum())
-        rng = np.random.default_rng(_seed_words(seed, gh, chunk, 1))
+        rng = np.random.default_rng(_seed_words(seed, gh, chunk, n_chunks, 1))
         counts = rng.multinomial(n, sizes_ / n, size=len(reps))
         k = len(sizes_)
         out = {c: np.repeat(pdf[c].iloc[0], len(reps) * k) for c in by}
