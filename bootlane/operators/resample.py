@@ -61,7 +61,7 @@ def prepare(df: DataFrame, value, key: Sequence[str], by: Sequence[str], seed: i
     """Clean rows with their row hash, and per-group sample statistics.
 
     Returns ``(rows, stats)``: rows hold ``*by, _key, _a, _c, _x, _d`` where
-    ``_d`` is the value centred on its group mean; stats hold
+    ``_d`` is the value centred on its group mean and ``_n`` the group size; stats hold
     ``*by, n, m, s, xmin, xmax``.  Centring keeps the replicate variances
     exact when the data carry a large offset.
     """
@@ -72,28 +72,49 @@ def prepare(df: DataFrame, value, key: Sequence[str], by: Sequence[str], seed: i
     a, c = row_hash_columns(F.col("_key"), seed)
     clean = clean.withColumn("_a", a).withColumn("_c", c)
     stats = sample_stats(clean, by)
-    rows = join_on_groups(clean, stats.select(*by, "m"), by)
+    rows = join_on_groups(clean, stats.select(*by, "m", F.col("n").alias("_n")), by)
     rows = rows.withColumn("_d", F.col("_x") - F.col("m")).drop("m")
     return rows, stats
 
 
+DRAWS_PER_UNIT = 2_000_000
+
+
+def spread_for_fanout(rows: DataFrame, by: Sequence[str], replicates: int, n_tasks: int,
+                      colocate_groups: bool = False) -> DataFrame:
+    """Hash-partition rows for the fan-out so that work is even and partial sums are few.
+
+    Each group is cut into ``ceil(n * B / DRAWS_PER_UNIT)`` salted units by
+    its row hash, and rows are partitioned on (group, unit).  A small group
+    stays whole in one task and sends one partial row per replicate; a hot
+    group, even one holding a third of the table, is spread over many tasks.
+    Without groups, rows are spread by their row hash alone.
+    """
+    by = list(by)
+    cols = [*by, "_a", "_c", "_d"]
+    if not by:
+        return rows.select(*cols).repartition(n_tasks, "_a", "_c")
+    if colocate_groups:
+        return rows.select(*cols).repartition(n_tasks, *by)
+    units = F.greatest(F.lit(1).cast("long"),
+                       F.ceil(F.col("_n").cast("double") * F.lit(float(replicates)) / F.lit(float(DRAWS_PER_UNIT))))
+    salted = rows.select(*cols, F.pmod(F.col("_a"), units).alias("_unit"))
+    return salted.repartition(n_tasks, *by, "_unit").drop("_unit")
+
+
 def poisson_sums(rows: DataFrame, by: Sequence[str], replicates: int, partitions: int | None = None,
                  colocate_groups: bool = False) -> DataFrame:
     """Moment sums per group and Poisson replicate b = 1 .. replicates.
 
     Every (group, b) pair has a row; W = 0 marks an empty replicate.
 
-    Rows are spread over the fan-out tasks by their row hash, so a hot group
-    is split evenly.  With ``colocate_groups`` they are spread by group
-    instead, so every group is whole in one task and the partial aggregate is
-    already final; use it for many small groups (samples of ten rows), where
-    otherwise each task would send (groups x B) partial rows.
+    Rows are spread over the fan-out tasks by ``spread_for_fanout``: a hot
+    group is split evenly, a small one stays whole.  With ``colocate_groups``
+    every group is kept whole in one task.
     """
     by = list(by)
-    spark = rows.sparkSession
-    n_tasks = fanout_partitions(spark, partitions)
-    spread = by if (colocate_groups and by) else ["_a", "_c"]
-    base = rows.select(*by, "_a", "_c", "_d").repartition(n_tasks, *spread)
+    n_tasks = fanout_partitions(rows.sparkSession, partitions)
+    base = spread_for_fanout(rows, by, replicates, n_tasks, colocate_groups)
     fan = with_uniform(base.withColumn("b", replicate_axis(replicates)), "_a", "_c", "b")
     # No filter on zero weights: the optimizer would push it below the mixing
     # projections and inline the whole chain into the predicate.  Zero
@@ -427,22 +448,24 @@ def np_poisson_weights(a: np.ndarray, c: np.ndarray, b: np.ndarray) -> np.ndarra
 
 
 def poisson_sums_vectorised(rows: DataFrame, by: Sequence[str], replicates: int, partitions: int | None = None,
-                            colocate_groups: bool = False, chunk_draws: int = 4_000_000) -> DataFrame:
+                            colocate_groups: bool = False, chunk_draws: int = 4_000_000,
+                            max_open_sums: int = 4_000_000) -> DataFrame:
     """The same sums as ``poisson_sums``, with the fan-out done on Arrow batches in NumPy.
 
     Spark still spreads the rows, runs one Python task per partition and
     shuffles only the (groups x B) partial sums per task; inside a task,
     each chunk of rows becomes a rows x B weight matrix whose sums are two
     matrix-vector products, instead of B hash-aggregate updates per row.
-    The weights are bit-identical to the column version.
+    The weights are bit-identical to the column version.  A task keeps
+    running sums for at most ``max_open_sums`` (group, replicate) pairs and
+    emits them early when it meets more groups, so memory stays bounded
+    however many groups a partition holds; the final aggregate merges them.
     """
     import pyarrow as pa
 
     by = list(by)
-    spark = rows.sparkSession
-    n_tasks = fanout_partitions(spark, partitions)
-    spread = by if (colocate_groups and by) else ["_a", "_c"]
-    base = rows.select(*by, "_a", "_c", "_d").repartition(n_tasks, *spread)
+    n_tasks = fanout_partitions(rows.sparkSession, partitions)
+    base = spread_for_fanout(rows, by, replicates, n_tasks, colocate_groups)
     in_fields = {f.name: f for f in base.schema.fields}
     out_schema = T.StructType([in_fields[k] for k in by] + [
         T.StructField("b", T.LongType()), T.StructField("W", T.LongType()),
@@ -464,6 +487,14 @@ def poisson_sums_vectorised(rows: DataFrame, by: Sequence[str], replicates: int,
         _, inverse = np.unique(stacked, axis=0, return_inverse=True)
         return inverse.reshape(-1)
 
+    max_groups = max(1, max_open_sums // B)
+
+    def emit(acc, first):
+        for gkey, (w_sum, s1, s2) in acc.items():
+            cols = [arr.take(pa.array(np.zeros(B, dtype=np.int64))) for arr in first[gkey]]
+            arrays = cols + [pa.array(reps), pa.array(w_sum), pa.array(s1), pa.array(s2)]
+            yield pa.RecordBatch.from_arrays(arrays, schema=out_schema_arrow)
+
     def fan_out(batches):
         acc = {}
         first = {}
@@ -479,6 +510,9 @@ def poisson_sums_vectorised(rows: DataFrame, by: Sequence[str], replicates: int,
                 sel = np.nonzero(codes == g)[0]
                 gkey = tuple(col[int(sel[0])].as_py() for col in keys)
                 if gkey not in acc:
+                    if len(acc) >= max_groups:
+                        yield from emit(acc, first)
+                        acc, first = {}, {}
                     acc[gkey] = [np.zeros(B, dtype=np.int64), np.zeros(B), np.zeros(B)]
                     first[gkey] = [col.take(pa.array([int(sel[0])])) for col in keys]
                 w_sum, s1, s2 = acc[gkey]
@@ -490,10 +524,7 @@ def poisson_sums_vectorised(rows: DataFrame, by: Sequence[str], replicates: int,
                     wf = w.astype(np.float64)
                     s1 += dp @ wf
                     s2 += (dp * dp) @ wf
-        for gkey, (w_sum, s1, s2) in acc.items():
-            cols = [arr.take(pa.array(np.zeros(B, dtype=np.int64))) for arr in first[gkey]]
-            arrays = cols + [pa.array(reps), pa.array(w_sum), pa.array(s1), pa.array(s2)]
-            yield pa.RecordBatch.from_arrays(arrays, schema=out_schema_arrow)
+        yield from emit(acc, first)
 
     from pyspark.sql.pandas.types import to_arrow_schema
     out_schema_arrow = to_arrow_schema(out_schema)

@@ -165,3 +165,15 @@ def test_both_fan_out_engines_give_the_same_replicates(spark, by):
         assert vec[k]["W"] == r["W"]
         assert vec[k]["S1"] == pytest.approx(r["S1"], abs=1e-9)
         assert vec[k]["S2"] == pytest.approx(r["S2"], abs=1e-9)
+
+
+def test_early_flush_of_partial_sums_changes_nothing(spark):
+    from bootlane.operators.resample import poisson_sums_vectorised, prepare
+    df = _frame(spark, _normal_values(400), [f"g{i % 37}" for i in range(400)])
+    rows, _ = prepare(df, "value", ["id"], ["grp"], 5)
+    wide = {(r["grp"], r["b"]): r for r in poisson_sums_vectorised(rows, ["grp"], 100).collect()}
+    tight = {(r["grp"], r["b"]): r for r in poisson_sums_vectorised(rows, ["grp"], 100, max_open_sums=300).collect()}
+    assert wide.keys() == tight.keys()
+    for k, r in wide.items():
+        assert tight[k]["W"] == r["W"]
+        assert tight[k]["S1"] == pytest.approx(r["S1"], abs=1e-9)
