@@ -190,8 +190,14 @@ def block_totals(blocked: DataFrame, by: Sequence[str], replicates: int, seed: i
     B = int(replicates)
     sizes = blocked.groupBy(*by, "_gh", "_blk").agg(F.count(F.lit(1)).alias("_size"))
     blocks = F.count(F.lit(1)).over(Window.partitionBy(*by, "_gh"))
-    sizes = sizes.withColumn("_nchunks", F.least(F.lit(B).cast("long"), F.ceil(
-        blocks * F.lit(B) / F.lit(float(max_counts_per_call))).cast("long")))
+    sizes = sizes.withColumn("_nblocks", blocks)
+    # A group of one block takes all n draws of every replicate there.
+    single = sizes.filter(F.col("_nblocks") == 1).select(
+        *by, F.col("_blk").cast("long").alias("_blk"),
+        F.explode(F.sequence(F.lit(1).cast("long"), F.lit(B).cast("long"))).alias("b"),
+        F.col("_size").cast("long").alias("_draws"))
+    sizes = sizes.filter(F.col("_nblocks") > 1).withColumn("_nchunks", F.least(F.lit(B).cast("long"), F.ceil(
+        F.col("_nblocks") * F.lit(B) / F.lit(float(max_counts_per_call))).cast("long")))
     work = sizes.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nchunks") - F.lit(1))))
     schema = T.StructType(
         [f for f in work.schema.fields if f.name in by]
@@ -222,7 +228,8 @@ def block_totals(blocked: DataFrame, by: Sequence[str], replicates: int, seed: i
             frame[c] = frame[c].astype(pdf[c].dtype) if len(frame) else frame[c]
         return frame
 
-    return work.groupBy(*group_cols).applyInPandas(split, schema=schema)
+    multi = work.groupBy(*group_cols).applyInPandas(split, schema=schema)
+    return single.unionByName(multi)
 
 
 def _block_draws(pdf_rows: pd.DataFrame, pdf_tot: pd.DataFrame, seed: int):
@@ -249,8 +256,12 @@ def _cogroup(blocked: DataFrame, totals: DataFrame, by: Sequence[str]):
     # otherwise coalesce them into a few tasks by their byte size.
     n_tasks = fanout_partitions(blocked.sparkSession)
     left = blocked.repartition(n_tasks, *keys)
-    right = tot.repartition(n_tasks, *keys)
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys))
+    # The totals side gets its own key names: both sides stem from the same
+    # rows, and shared column identities would make the co-grouping ambiguous.
+    renamed = [f"_t{i}" for i in range(len(keys))]
+    right = tot.select(*[F.col(k).alias(r) for k, r in zip(keys, renamed)], "b", "_draws") \
+        .repartition(n_tasks, *renamed)
+    return left.groupBy(*keys).cogroup(right.groupBy(*renamed))
 
 
 def pure_sums(blocked: DataFrame, totals: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
