@@ -20,6 +20,7 @@ from bootlane.functions.distributions import t_central_prob
 from bootlane.operators.groups import clean_measure, sample_stats
 from bootlane.plans.weighings import SERIES, SERIES_COLONY, weighings
 from bootlane.session import work_dir
+from bootlane.sources.csv import load_csv_typed
 from bootlane.sources.masses import WEIGHING_COLUMNS, current_weighings, null_quarantine
 from bootlane.sources.tables import read_table
 from bootlane.sources.versioned import merge_latest
@@ -76,9 +77,8 @@ def export_series_csv(current: DataFrame, catalog: DataFrame, folder: str) -> No
 
 
 def read_series_csv(spark: SparkSession, folder: str, catalog: DataFrame) -> DataFrame:
-    """Read an export back with declared types; the folder name gives the series."""
-    back = (spark.read.schema("id BIGINT, mass DOUBLE").option("header", True)
-            .option("mode", "FAILFAST").csv(folder))
+    """Read an export back with declared types, as a strict load would; the folder name gives the series."""
+    back = load_csv_typed(spark, folder, "id BIGINT, mass DOUBLE", required=["id", "mass"])
     back = back.withColumn("file", F.regexp_extract(F.input_file_name(), r"file=([^/]+)/", 1))
     back = back.withColumn("file", F.expr("url_decode(file)"))
     return back.join(F.broadcast(catalog.select("dataset_id", "file")), "file").select("dataset_id", "id", "mass")

@@ -139,3 +139,19 @@ def test_resample_table_rows_come_from_the_series(spark, small):
     assert sorted(r["draw"] for r in rows) == list(range(1, len(rows) + 1))
     for r in rows:
         assert tuple(r)[1:] == source[r["obs_id"]]
+
+
+def test_csv_loaders(spark):
+    from bootlane.sources.csv import load_csv_inferred, load_csv_typed
+    folder = tempfile.mkdtemp(prefix="bootlane-csv-")
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write("id,mass\n1,4.5\n2,3.25\n")
+    typed = load_csv_typed(spark, folder, "id BIGINT, mass DOUBLE", required=["id", "mass"])
+    assert sorted(map(tuple, typed.collect())) == [(1, 4.5), (2, 3.25)]
+    inferred = load_csv_inferred(spark, folder)
+    assert dict(inferred.dtypes) == {"id": "int", "mass": "double"}
+    bad = tempfile.mkdtemp(prefix="bootlane-csv-")
+    with open(os.path.join(bad, "b.csv"), "w") as fh:
+        fh.write("id,mass\n1,\n")
+    with pytest.raises(Exception):
+        load_csv_typed(spark, bad, "id BIGINT, mass DOUBLE", required=["mass"]).collect()
