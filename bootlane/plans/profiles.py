@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from bootlane.functions.distributions import t_central_prob
 from bootlane.operators.groups import clean_measure, sample_stats
+from bootlane.operators.quantiles import quantile_columns
 from bootlane.plans.weighings import SERIES, SERIES_COLONY, weighings
 from bootlane.session import work_dir
 from bootlane.sources.csv import load_csv_typed
@@ -113,14 +114,15 @@ def table_profile(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~ok).alias("missing"),
         F.min(good).alias("min"),
-        F.percentile(good, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
         F.avg(good).alias("mean"),
         F.max(good).alias("max"),
         F.countDistinct("colony").alias("colonies"),
     )
+    # Quartiles by rank, so that no task holds a whole series' values.
+    quartiles = quantile_columns(cur, "mass", ["dataset_id"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    out = out.join(quartiles, "dataset_id", "left")
     return out.select("dataset_id", F.col("rows").cast("long"), F.col("missing").cast("long"), "min",
-                      F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
-                      "mean", "max", F.col("colonies").cast("long"))
+                      "q1", "median", "q3", "mean", "max", F.col("colonies").cast("long"))
 
 
 def _nfc_labels(names: pd.Series) -> pd.Series:
