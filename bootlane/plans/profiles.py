@@ -12,12 +12,13 @@ import math
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bootlane.functions.distributions import t_central_prob
 from bootlane.operators.groups import clean_measure, sample_stats
+from bootlane.operators.index import global_position
 from bootlane.operators.quantiles import quantile_columns
 from bootlane.plans.weighings import SERIES, SERIES_COLONY, weighings
 from bootlane.session import work_dir
@@ -137,13 +138,13 @@ def nfc_label(names) -> F.Column:
 def listing_with_summary(spark: SparkSession, base: str, dataset_id: int = 9) -> DataFrame:
     """One series' cats by name with masses rounded to 0.1, then its mean and SD rows.
 
-    The listing is a report of a single series, numbered in label order.
+    Rows are numbered in (label, obs_id) order by a distributed sort, so a
+    large series is not numbered in one task.
     """
     w = weighings(spark, base).filter(F.col("dataset_id") == dataset_id)
     detail = w.select(nfc_label(F.col("cat_name")).alias("label"), "obs_id", "mass")
-    order = Window.orderBy(F.col("label"), F.col("obs_id"))
-    detail = detail.select(F.row_number().over(order).cast("long").alias("position"), "label",
-                           F.round("mass", 1).alias("value"))
+    detail = global_position(detail, [F.col("label"), F.col("obs_id")]).select(
+        "position", "label", F.round("mass", 1).alias("value"))
     summary = w.agg(F.count(F.lit(1)).alias("_n"), F.avg("mass").alias("_m"), F.stddev_samp("mass").alias("_s"))
     tail = summary.select(F.explode(F.array(
         F.struct((F.col("_n") + F.lit(1)).cast("long").alias("position"), F.lit("mean").alias("label"),
