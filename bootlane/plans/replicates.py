@@ -20,6 +20,7 @@ from bootlane.operators.bootstrap import Replicates
 from bootlane.operators.groups import as_list, join_on_groups
 from bootlane.operators.index import dense_index as dense_index_op
 from bootlane.operators.intervals import linear_quantile
+from bootlane.operators.quantiles import DEFAULT_BUCKET_ROWS, exact_quantiles
 from bootlane.operators.resample import (
     assign_blocks,
     block_totals,
@@ -126,24 +127,75 @@ def dense_index(spark: SparkSession, base: str) -> DataFrame:
     return dense_index_op(w, "obs_id", SERIES).select("obs_id", "dataset_id", F.col("idx").cast("long"))
 
 
+class QuantileStatistic:
+    """The p-quantile (linear rule) as a bootstrap statistic.
+
+    Called as ``statistic(x, freq)`` it is the aggregate Column
+    ``percentile(x, p, freq)``; ``bootstrap_statistic`` instead computes it by
+    rank buckets (``exact_quantiles``), so no task holds a whole replicate.
+    """
+
+    def __init__(self, p: float):
+        self.p = float(p)
+
+    def __call__(self, x: Column, freq: Column) -> Column:
+        return F.percentile(x, self.p, freq)
+
+
+def _statistic_per_group(df: DataFrame, by: list[str], statistic, freq: str | None, name: str,
+                         ranked: bool | None = None) -> DataFrame:
+    """``*by, name``: the statistic of ``_x`` (each row counted ``freq`` times) per group.
+
+    A ``QuantileStatistic`` is ranked by buckets when ``ranked`` is true, taken
+    by Spark's percentile when false, and chosen per group when None.
+    """
+    if isinstance(statistic, QuantileStatistic) and ranked is not False:
+        q = exact_quantiles(df, "_x", by, [statistic.p], weight=freq, split_small=ranked is None)
+        return q.select(*by, F.col("q").alias(name))
+    col = statistic(F.col("_x"), F.col(freq) if freq else F.lit(1)).alias(name)
+    return df.groupBy(*by).agg(col) if by else df.agg(col)
+
+
+def _groups_where(df: DataFrame, stats: DataFrame, by: list[str], keep: Column) -> DataFrame:
+    """Rows of ``df`` whose group's statistics satisfy ``keep`` (a semi join on the group keys)."""
+    keys = by or ["_all"]
+    chosen = stats.filter(keep).select(*by) if by else stats.filter(keep).select(F.lit(0).alias("_all"))
+    left = df if by else df.withColumn("_all", F.lit(0))
+    return join_on_groups(left, chosen, keys, "left_semi").drop("_all")
+
+
 def bootstrap_statistic(df: DataFrame, value: str, key: list[str], by: list[str],
                         statistic: Callable[[Column, Column], Column], replicates: int = 1000,
                         level: float = 0.95, seed: int = SEED) -> DataFrame:
     """Percentile interval of a caller-supplied statistic over classic resamples.
 
     ``statistic(x, freq)`` must return an aggregate Column of the values ``x``
-    repeated ``freq`` times, such as ``F.percentile(x, 0.5, freq)``.  Each
-    replicate is held as (value, frequency) pairs, so a row drawn k times is
-    one row with frequency k.  Returns ``*by, n, estimate, lo, hi``.
+    repeated ``freq`` times, such as ``F.percentile(x, 0.5, freq)``, or be a
+    ``QuantileStatistic``.  Each replicate is held as (value, frequency)
+    pairs, so a row drawn k times is one row with frequency k.  Returns
+    ``*by, n, estimate, lo, hi``.
     """
     by = as_list(by)
     blocked, totals, stats = classic_setup(df, value, key, by, replicates, seed)
-    freq = pure_frequencies(blocked, totals, by, seed)
-    per_rep = freq.groupBy(*by, "b").agg(statistic(F.col("_x"), F.col("_freq")).alias("_stat"))
+    if isinstance(statistic, QuantileStatistic):
+        # A replicate of a group of n rows has at most n distinct values: small
+        # groups take Spark's percentile (a bounded buffer), large ones are
+        # ranked by buckets.  The split is made before resampling, so each
+        # group's draws are made once.
+        parts = []
+        for keep in (F.col("n") <= F.lit(DEFAULT_BUCKET_ROWS), F.col("n") > F.lit(DEFAULT_BUCKET_ROWS)):
+            parts.append(pure_frequencies(_groups_where(blocked, stats, by, keep),
+                                          _groups_where(totals, stats, by, keep), by, seed))
+        few = _statistic_per_group(parts[0], by + ["b"], statistic, "_freq", "_stat", ranked=False)
+        many = _statistic_per_group(parts[1], by + ["b"], statistic, "_freq", "_stat", ranked=True)
+        per_rep = few.unionByName(many)
+    else:
+        freq = pure_frequencies(blocked, totals, by, seed)
+        per_rep = _statistic_per_group(freq, by + ["b"], statistic, "_freq", "_stat")
     summary = per_rep.groupBy(*by).agg(F.sort_array(F.collect_list("_stat")).alias("_arr")) \
         .withColumn("_V", F.size("_arr"))
     rows, _ = prepare(df, value, key, by, seed)
-    est = rows.groupBy(*by).agg(statistic(F.col("_x"), F.lit(1)).alias("estimate"))
+    est = _statistic_per_group(rows, by, statistic, None, "estimate")
     alpha = 1.0 - level
     j = join_on_groups(join_on_groups(stats.select(*by, "n"), est, by), summary, by, "left")
     single = F.col("n") < F.lit(2)
@@ -154,9 +206,8 @@ def bootstrap_statistic(df: DataFrame, value: str, key: list[str], by: list[str]
     )
 
 
-def median_statistic(x: Column, freq: Column) -> Column:
-    """The median with linear interpolation between the two middle values."""
-    return F.percentile(x, 0.5, freq)
+# The median with linear interpolation between the two middle values.
+median_statistic = QuantileStatistic(0.5)
 
 
 def ci_custom_statistic(spark: SparkSession, base: str) -> DataFrame:

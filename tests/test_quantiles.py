@@ -76,3 +76,17 @@ def test_groups_without_values_have_no_rows(spark, table):
 def test_rejects_bad_probability(spark, table):
     with pytest.raises(ValueError):
         exact_quantiles(table, "v", ["g"], [1.5])
+
+
+@pytest.mark.parametrize("by", [[], ["g"]])
+@pytest.mark.parametrize("ranked_above", [20000, 50])
+def test_bootstrap_median_paths_agree(spark, monkeypatch, by, ranked_above):
+    import bootlane.plans.replicates as reps
+
+    df = spark.createDataFrame([(i, float((i * 37) % 101) / 7.0, i % 3) for i in range(1, 700)],
+                               "id long, v double, g long")
+    column = sorted(reps.bootstrap_statistic(df, "v", ["id"], by, lambda x, f: F.percentile(x, 0.5, f),
+                                             200, 0.9, 5).collect())
+    monkeypatch.setattr(reps, "DEFAULT_BUCKET_ROWS", ranked_above)
+    ranked = sorted(reps.bootstrap_statistic(df, "v", ["id"], by, reps.median_statistic, 200, 0.9, 5).collect())
+    assert ranked == column
