@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bootlane.operators.bootstrap import Replicates, bootstrap_ci
+from bootlane.operators.contrasts import subgroup_differences
 from bootlane.operators.intervals import classic_endpoints
 from bootlane.operators.groups import clean_measure, join_on_groups, sample_stats
 from bootlane.sources.masses import current_weighings, usable
@@ -100,6 +101,17 @@ def ci_by_colony(spark: SparkSession, base: str) -> DataFrame:
     return _ci_columns(ci, SERIES_COLONY)
 
 
+def ci_colony_difference(spark: SparkSession, base: str) -> DataFrame:
+    """How far each colony's mean mass lies from its series' mean, with a 95% Poisson percentile interval.
+
+    One fan-out at (series, colony) level gives both the colony and the
+    series replicate means from the same weights; an interval that excludes 0
+    marks a colony whose cats weigh differently from the rest of the series.
+    """
+    reps = Replicates(weighings(spark, base), "mass", ["obs_id"], SERIES_COLONY, "poisson", REPLICATES, SEED)
+    return subgroup_differences(reps, SERIES, 0.95)
+
+
 def ci_flat_fallback(spark: SparkSession, base: str) -> DataFrame:
     """Per-group percentile intervals that fall back to the replicate range when it is tiny."""
     reps = Replicates(weighings(spark, base), "mass", ["obs_id"], SERIES_COLONY, "poisson", REPLICATES, SEED)
