@@ -27,9 +27,7 @@ def join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: st
     by = list(by)
     if not by:
         return left.crossJoin(right)
-    renamed = right
-    for i, k in enumerate(by):
-        renamed = renamed.withColumnRenamed(k, f"_gk{i}")
+    renamed = right.withColumnsRenamed({k: f"_gk{i}" for i, k in enumerate(by)})
     cond = [left[k].eqNullSafe(renamed[f"_gk{i}"]) for i, k in enumerate(by)]
     joined = left.join(renamed, on=cond, how=how)
     return joined.drop(*[f"_gk{i}" for i in range(len(by))])
