@@ -25,3 +25,33 @@ def test_dense_index_has_no_single_partition_window(spark):
     df = spark.range(5000).selectExpr("id * 7 AS k", "id % 3 AS g")
     text = dense_index(df, "k", ["g"])._jdf.queryExecution().sparkPlan().toString()
     assert "SinglePartition" not in text
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copy_numbering_has_no_window(spark):
+    from bootlane.plans.shared_tables import with_occurrence
+
+    df = spark.range(3000).selectExpr("id % 7 AS k", "CAST(id % 2 AS DOUBLE) AS x")
+    text = _plan(with_occurrence(df))
+    assert "Window" not in text
+    assert "partial_count" in text
+
+
+def test_exact_quantiles_have_no_single_partition_step(spark):
+    from bootlane.operators.quantiles import exact_quantiles
+
+    df = spark.range(5000).selectExpr("id % 3 AS g", "CAST(id AS DOUBLE) AS v")
+    text = _plan(exact_quantiles(df, "v", ["g"], [0.25, 0.5], bucket_rows=100))
+    assert "SinglePartition" not in text
+
+
+def test_positions_window_only_over_partition_counts(spark):
+    from bootlane.operators.index import global_position
+
+    df = spark.range(4000).selectExpr("CAST(id % 97 AS STRING) AS label", "id")
+    text = _plan(global_position(df, ["label", "id"]))
+    assert text.count("Window ") <= 1
+    assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
