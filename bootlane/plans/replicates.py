@@ -32,6 +32,7 @@ from bootlane.operators.resample import (
     pure_frequencies,
 )
 from bootlane.plans.weighings import REPLICATES, SEED, SERIES, weighings
+from bootlane.session import checkpoint_root
 from bootlane.sources.masses import current_weighings
 from bootlane.sources.tables import read_table
 
@@ -177,18 +178,26 @@ def bootstrap_statistic(df: DataFrame, value: str, key: list[str], by: list[str]
     """
     by = as_list(by)
     blocked, totals, stats = classic_setup(df, value, key, by, replicates, seed)
-    if isinstance(statistic, QuantileStatistic):
+    large = F.col("n") > F.lit(DEFAULT_BUCKET_ROWS)
+    # A bounded check (at most one row comes back), like a size check before a broadcast.
+    if isinstance(statistic, QuantileStatistic) and stats.filter(large).limit(1).count() > 0:
         # A replicate of a group of n rows has at most n distinct values: small
         # groups take Spark's percentile (a bounded buffer), large ones are
         # ranked by buckets.  The split is made before resampling, so each
-        # group's draws are made once.
-        parts = []
-        for keep in (F.col("n") <= F.lit(DEFAULT_BUCKET_ROWS), F.col("n") > F.lit(DEFAULT_BUCKET_ROWS)):
-            parts.append(pure_frequencies(_groups_where(blocked, stats, by, keep),
-                                          _groups_where(totals, stats, by, keep), by, seed))
-        few = _statistic_per_group(parts[0], by + ["b"], statistic, "_freq", "_stat", ranked=False)
-        many = _statistic_per_group(parts[1], by + ["b"], statistic, "_freq", "_stat", ranked=True)
+        # group's draws are made once.  The large groups' frequency rows are
+        # checkpointed in the shared checkpoint folder, as the ranking reads
+        # them several times.
+        checkpoint_root(df.sparkSession)
+        small_freq = pure_frequencies(_groups_where(blocked, stats, by, ~large),
+                                      _groups_where(totals, stats, by, ~large), by, seed)
+        large_freq = pure_frequencies(_groups_where(blocked, stats, by, large),
+                                      _groups_where(totals, stats, by, large), by, seed).checkpoint(eager=True)
+        few = _statistic_per_group(small_freq, by + ["b"], statistic, "_freq", "_stat", ranked=False)
+        many = _statistic_per_group(large_freq, by + ["b"], statistic, "_freq", "_stat", ranked=True)
         per_rep = few.unionByName(many)
+    elif isinstance(statistic, QuantileStatistic):
+        freq = pure_frequencies(blocked, totals, by, seed)
+        per_rep = _statistic_per_group(freq, by + ["b"], statistic, "_freq", "_stat", ranked=False)
     else:
         freq = pure_frequencies(blocked, totals, by, seed)
         per_rep = _statistic_per_group(freq, by + ["b"], statistic, "_freq", "_stat")
