@@ -20,7 +20,7 @@ from bootlane.operators.bootstrap import Replicates
 from bootlane.operators.groups import as_list, join_on_groups
 from bootlane.operators.index import dense_index as dense_index_op
 from bootlane.operators.intervals import linear_quantile
-from bootlane.operators.quantiles import DEFAULT_BUCKET_ROWS, exact_quantiles
+from bootlane.operators.quantiles import DIRECT_VALUES, exact_quantiles
 from bootlane.operators.resample import (
     assign_blocks,
     block_totals,
@@ -178,7 +178,7 @@ def bootstrap_statistic(df: DataFrame, value: str, key: list[str], by: list[str]
     """
     by = as_list(by)
     blocked, totals, stats = classic_setup(df, value, key, by, replicates, seed)
-    large = F.col("n") > F.lit(DEFAULT_BUCKET_ROWS)
+    large = F.col("n") > F.lit(DIRECT_VALUES)
     # A bounded check (at most one row comes back), like a size check before a broadcast.
     if isinstance(statistic, QuantileStatistic) and stats.filter(large).limit(1).count() > 0:
         # A replicate of a group of n rows has at most n distinct values: small

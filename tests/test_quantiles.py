@@ -50,7 +50,8 @@ def _got(df, size=len(PROBS)):
 @pytest.mark.parametrize("weighted", [False, True])
 @pytest.mark.parametrize("bucket_rows", [1, 7, 100000])
 def test_matches_single_buffer_percentile(spark, table, weighted, bucket_rows):
-    got = _got(exact_quantiles(table, "v", ["g"], PROBS, "w" if weighted else None, bucket_rows=bucket_rows))
+    got = _got(exact_quantiles(table, "v", ["g"], PROBS, "w" if weighted else None, bucket_rows=bucket_rows,
+                               direct_values=bucket_rows))
     want = _expected(table, weighted)
     assert set(got) == set(want)
     for g, qs in want.items():
@@ -60,6 +61,9 @@ def test_matches_single_buffer_percentile(spark, table, weighted, bucket_rows):
 
 def test_without_groups_and_named_columns(spark, table):
     one = quantile_columns(table, "v", [], {"q1": 0.25, "median": 0.5}, bucket_rows=5).collect()[0]
+    ranked = exact_quantiles(table, "v", [], [0.25, 0.5], bucket_rows=5, direct_values=5).collect()
+    by_pi = {r["_pi"]: r["q"] for r in ranked}
+    assert math.isclose(by_pi[0], one["q1"], rel_tol=1e-12) and math.isclose(by_pi[1], one["median"], rel_tol=1e-12)
     want = table.filter(~F.isnan("v")).agg(F.percentile("v", F.array(F.lit(0.25), F.lit(0.5))).alias("q")) \
         .collect()[0]["q"]
     assert math.isclose(one["q1"], want[0], rel_tol=1e-12)
@@ -79,7 +83,7 @@ def test_rejects_bad_probability(spark, table):
 
 
 @pytest.mark.parametrize("by", [[], ["g"]])
-@pytest.mark.parametrize("ranked_above", [20000, 50])
+@pytest.mark.parametrize("ranked_above", [50000, 50])
 def test_bootstrap_median_paths_agree(spark, monkeypatch, by, ranked_above):
     import bootlane.plans.replicates as reps
 
@@ -87,6 +91,6 @@ def test_bootstrap_median_paths_agree(spark, monkeypatch, by, ranked_above):
                                "id long, v double, g long")
     column = sorted(reps.bootstrap_statistic(df, "v", ["id"], by, lambda x, f: F.percentile(x, 0.5, f),
                                              200, 0.9, 5).collect())
-    monkeypatch.setattr(reps, "DEFAULT_BUCKET_ROWS", ranked_above)
+    monkeypatch.setattr(reps, "DIRECT_VALUES", ranked_above)
     ranked = sorted(reps.bootstrap_statistic(df, "v", ["id"], by, reps.median_statistic, 200, 0.9, 5).collect())
     assert ranked == column
