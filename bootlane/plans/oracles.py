@@ -245,3 +245,12 @@ counts AS (
   FROM classified GROUP BY 1
 )
 SELECT a.*, c.data_lines, c.good_lines, c.rejected_lines, c.mean_mass FROM arrivals a LEFT JOIN counts c USING (file)"""
+
+# The deterministic columns of the colony-difference job: sizes and the point estimate
+# (the endpoints come from random replicates and are checked by brute force instead).
+COLONY_MEAN_SHIFT_SQL = f"""WITH {_CURRENT}
+SELECT u.dataset_id, u.colony, count(*) AS n, any_value(s.parent_n) AS parent_n,
+  avg(u.mass) - any_value(s.pm) AS estimate
+FROM usable u JOIN (SELECT dataset_id, count(*) AS parent_n, avg(mass) AS pm FROM usable GROUP BY 1) s
+  USING (dataset_id)
+GROUP BY 1, 2"""

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 
 import numpy as np
 import pytest
+from compare import duck_rows, same_rows
 
 from bootlane.operators.bootstrap import Replicates
 from bootlane.operators.contrasts import subgroup_differences
 from bootlane.operators.resample import poisson_weights, prepare
+from bootlane.plans import oracles, weighings
 
 B = 200
 SEED = 11
@@ -84,3 +87,12 @@ def test_rejects_classic_replicates_and_bad_parent(spark, table):
         subgroup_differences(Replicates(table, "x", ["id"], ["g", "sub"], "pure", 20, SEED), ["g"])
     with pytest.raises(ValueError):
         subgroup_differences(Replicates(table, "x", ["id"], ["g"], "poisson", 20, SEED), ["g"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_colony_job_sizes_and_estimates_match_sql(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    cols, want = duck_rows(base, oracles.COLONY_MEAN_SHIFT_SQL)
+    got = weighings.ci_colony_difference(spark, base).collect()
+    same_rows(got, want, cols)
+    assert all(r["lo"] is None or r["lo"] <= r["hi"] for r in got)
