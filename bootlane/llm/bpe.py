@@ -26,10 +26,15 @@ PATTERN = (
 )
 #: A space before anything but white space always starts a new match of the pattern.
 WORD_START = re.compile(rf"(?=\x20[^{SPACE}])")
-#: Entries after which the caches of words and of transducer steps start afresh.
-CACHE_ENTRIES = 500_000
+#: Signs that often follow a word and are then a match of their own.
+MARKS = ".,;:!?*#$%&|)\""
+#: Cached words, and steps of the transducer, after which either starts afresh.
+CACHE_ENTRIES = 250_000
+STEPS = 500_000
 #: Bytes after which an encoding looks for a border that no token under way crosses, to emit what it has.
 WINDOW = 4096
+#: Ids that a decoder gets at a time.
+FED = 65_536
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -37,6 +42,22 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(t): int(r) for t, r in (line.split() for line in data.splitlines() if line)}
 
 
+class State(dict):
+    """What each byte leads to: the next state and the last token read; steps are made when first taken.
+
+    ``under_way`` has the tokens that have begun: the token before each and its bytes so far.
+    """
+
+    __slots__ = ("under_way", "step")
+
+    def __init__(self, under_way: tuple, step):
+        self.under_way, self.step = under_way, step
+
+    def __missing__(self, byte: int) -> tuple[State, int]:
+        self[byte] = made = self.step(self.under_way, byte)
+        return made
+
+
 class MergeTransducer:
     """Turns the bytes of one match of the pattern into token ids.
 
@@ -59,9 +80,9 @@ class MergeTransducer:
 
     def forget(self) -> None:
         """Start afresh with the one state before any byte."""
-        self.states: list[tuple] = [((-1, b""),)]
-        self.numbers = {self.states[0]: 0}
-        self.steps: dict[int, tuple[int, int]] = {}
+        start = ((-1, b""),)
+        self.start = State(start, self.step)
+        self.states, self.made = {start: self.start}, 0
         self.fits: dict[tuple[int, int], bool] = {}
 
     def halves(self, data: bytes) -> list[bytes]:
@@ -108,14 +129,11 @@ class MergeTransducer:
             self.fits[last, token] = known
         return known
 
-    def step(self, number: int, byte: int) -> tuple[int, int]:
-        """The state after ``byte`` and the last token of what has been read.
-
-        A state holds the tokens under way: the token before each and its bytes so far.
-        """
+    def step(self, under_way: tuple, byte: int) -> tuple[State, int]:
+        """The state after ``byte`` and the last token of what has been read."""
         alive, token, added = [], -1, bytes((byte,))
         starts, rank_of, fits = self.starts, self.ranks.get, self.fits.get
-        for last, part in self.states[number]:
+        for last, part in under_way:
             part += added
             if part in starts:
                 alive.append((last, part))
@@ -125,28 +143,27 @@ class MergeTransducer:
                 if fit:
                     token = t
         alive.append((token, b""))
-        state = tuple(alive)
-        after = self.numbers.setdefault(state, len(self.states))
-        if after == len(self.states):
-            self.states.append(state)
-        self.steps[number << 8 | byte] = made = (after, token)
-        return made
+        after = tuple(alive)
+        if (state := self.states.get(after)) is None:
+            state = self.states[after] = State(after, self.step)
+        self.made += 1
+        return state, token
 
     def encode(self, data: bytes) -> tuple[int, ...]:
         if (whole := self.ranks.get(data)) is not None:
             return (whole,)
-        if len(self.steps) > CACHE_ENTRIES:
+        if self.made > STEPS:
             self.forget()
         out: list[int] = []
         lasts: list[int] = []
-        state, known, step = 0, self.steps.get, self.step
+        state, add = self.start, lasts.append
         for start in range(0, len(data), WINDOW):
             for byte in data[start:start + WINDOW]:
-                state, token = known(state << 8 | byte) or step(state, byte)
-                lasts.append(token)
-            if len(self.states[state]) == 1:
+                state, token = state[byte]
+                add(token)
+            if len(state.under_way) == 1:
                 out += self.path(lasts)
-                lasts = []
+                lasts.clear()
         return (*out, *self.path(lasts))
 
     def path(self, lasts: list[int]) -> list[int]:
@@ -174,7 +191,12 @@ class Encoder(dict):
             raise self.Irregular
         if len(self) > CACHE_ENTRIES:
             self.clear()
-        self[word] = ids = self.chunk(" " + word)
+        stem = word.rstrip(MARKS)
+        if len(stem) < len(word) and stem.isalpha():
+            ids = self[stem] + self.transducer.encode(word[len(stem):].encode("ascii"))
+        else:
+            ids = self.chunk(" " + word)
+        self[word] = ids
         return ids
 
     def chunk(self, text: str) -> tuple[int, ...]:
@@ -234,41 +256,32 @@ def ranks_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-def codec(spark: SparkSession, path: str):
-    """Column functions ``encode(text) -> array<int>`` and ``decode(ids) -> string`` for a rank file.
+def round_trip(spark: SparkSession, path: str):
+    """A column function for a rank file: the ``ids`` of a whole text, and the text ``decoded`` from them.
 
     The file, of a vocabulary's size, goes to the executors as a broadcast. A
-    null text encodes to no ids, and null ids decode to an empty text. Every
-    text is encoded whole; texts of any length take memory in proportion to
-    themselves, and the caches of words and states are bounded.
+    null text counts as an empty one. Texts of any length take memory in
+    proportion to themselves, and the caches of words and states are bounded.
     """
     file = spark.sparkContext.broadcast(read_bytes(spark, path))
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def coded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(file.value)
         for batch in texts:
-            ends, ids = [0], []
+            ends, ids, decoded = [0], [], []
             for text in batch:
-                own = np.array(encoder.encode(text.as_py() or ""), np.int32)
-                ids.append(own)
+                own = encoder.encode(text.as_py() or "")
+                decoder = StreamingDecoder(encoder.transducer.tokens)
+                parts = [decoder.feed(own[i:i + FED]) for i in range(0, len(own), FED)]
+                decoded.append("".join([*parts, decoder.finish()]))
+                ids.append(np.array(own, np.int32))
                 ends.append(ends[-1] + len(own))
-            flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
-
-    @F.arrow_udf("string")
-    def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = _encoder(file.value).transducer.tokens
-        for batch in ids:
-            texts = []
-            for own in batch:
-                decoder = StreamingDecoder(tokens)
-                flat = own.values.to_numpy(zero_copy_only=False) if own.is_valid else np.zeros(0, np.int32)
-                parts = [decoder.feed(flat[i:i + 65_536].tolist()) for i in range(0, len(flat), 65_536)]
-                texts.append("".join([*parts, decoder.finish()]))
-            yield pa.array(texts, pa.string())
-
-    return encode, decode
+            flat = pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
+            yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
+
+    return coded
 
 
 def ids_digest(ids: Column) -> Column:

@@ -33,11 +33,11 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts and digests of all documents' ids and of the texts that these decode to."""
-    encode, decode = bpe.codec(spark, bpe.ranks_path())
-    coded = table(spark, sf_dir, "documents").select("doc_id", encode("text").alias("ids"))
+    coded = bpe.round_trip(spark, bpe.ranks_path())
+    coded = table(spark, sf_dir, "documents").select("doc_id", coded("text").alias("coded")).select("doc_id", "coded.*")
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), bpe.ids_digest(F.col("ids")).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
