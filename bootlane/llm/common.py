@@ -43,24 +43,24 @@ def components(edges: DataFrame, name: str = "components") -> DataFrame:
     """Smallest id reachable from every id in ``edges`` (columns ``a``, ``b``, longs).
 
     Returns ``(id, component)`` for every id that has an edge to another one.
-    Alternates two steps until nothing changes: every id hands its smallest
+    Alternates two steps until every group is a star around its smallest id: every id hands its smallest
     neighbour to its larger neighbours, then every id links its smaller
-    neighbours to the smallest of them. Both keep components intact and end in
-    stars around their smallest id, after few steps even for long chains. Each
+    neighbours to the smallest of them. Both keep groups intact, and few rounds do even for long chains. Each
     step is a pre-aggregated minimum and a join whose sides are both dealt by
     key, so Spark can split the join of an id with very many neighbours.
     """
     now = stored(
         edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), name
     )
-    before = None
     while True:
-        mark = tuple(now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if mark == before or not mark[0]:
+        # Stars are left once no id has two links to smaller ones, or one to a smaller and one to a larger id.
+        ends = now.select(F.col("a").alias("id"), F.lit(1).alias("up")).unionByName(
+            now.select(F.col("b").alias("id"), F.lit(0).alias("up"))
+        )
+        if not ends.groupBy("id").agg(F.sum("up").alias("ups"), F.min("up").alias("least")).where("ups > least").limit(1).count():
             return now.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
                 now.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
             )
-        before = mark
         ends = now.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
             now.select(F.col("b").alias("u"), F.col("a").alias("v"))
         )
