@@ -48,11 +48,13 @@ def sample_stats(clean: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: n, mean m, sample SD s (divisor n - 1), min and max of ``_x``.
 
     One hash aggregate with a partial step on each task; one row per group.
+    The mean of equal values is that value, free of the rounding of sum / n.
     """
     by = list(by)
+    constant = F.min("_x") == F.max("_x")
     aggs = [
         F.count(F.lit(1)).alias("n"),
-        F.avg("_x").alias("m"),
+        F.when(constant, F.min("_x")).otherwise(F.avg("_x")).alias("m"),
         F.stddev_samp("_x").alias("s"),
         F.min("_x").alias("xmin"),
         F.max("_x").alias("xmax"),

@@ -12,8 +12,9 @@ rows.
   first-loaded row, and only if it was loaded at most three days after the
   end of its day.  A day is final, and is emitted once, when the stream has
   reached rows loaded after that deadline: as rows arrive in load order, no
-  later row can still count for it.  When the input is exhausted, the
-  remaining days are final too.
+  later row can still count for it.  Days that are still open when the job
+  stops are computed for the result but not stored as emitted, so a job that
+  resumes with new rows goes on counting them.
 """
 
 from __future__ import annotations
@@ -67,8 +68,6 @@ def masses_stream_upsert(spark: SparkSession, base: str, folder: str | None = No
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_latest(batch.sparkSession, target, batch.select(*WEIGHING_COLUMNS), ["obs_id"], ["loaded_at"])
 
-    run_to_end(weighing_stream(spark, base), upsert, checkpoint)
-    # A restart from the same checkpoint finds nothing new and leaves the table as it is.
     run_to_end(weighing_stream(spark, base), upsert, checkpoint)
     return read_latest(spark, target).select(*WEIGHING_COLUMNS)
 
@@ -90,15 +89,15 @@ def ci_stream_daily(spark: SparkSession, base: str, folder: str | None = None) -
     rows_root, marks_root, out_root = f"{folder}/rows", f"{folder}/marks", f"{folder}/emitted"
     checkpoint = f"{folder}/checkpoint"
 
-    def emit_final(session: SparkSession, batch_id: int, watermark) -> None:
+    def pending(session: SparkSession, deadline_before=None) -> DataFrame:
+        """Counted rows of the days not emitted yet; with a time, only of days whose deadline is before it."""
         counted = read_batches(session, rows_root, COUNTED_SCHEMA)
         emitted = read_batches(session, out_root, DAILY_SCHEMA).select("dataset_id", "day")
         days = counted.filter(F.col("counted")).select("dataset_id", "day").distinct()
-        if watermark is not None:
-            days = days.filter(_deadline(F.col("day")) < F.lit(watermark))
+        if deadline_before is not None:
+            days = days.filter(_deadline(F.col("day")) < F.lit(deadline_before))
         days = days.join(emitted, ["dataset_id", "day"], "left_anti")
-        todo = counted.join(days, ["dataset_id", "day"], "left_semi")
-        write_batch(daily_intervals(todo), out_root, batch_id)
+        return counted.join(days, ["dataset_id", "day"], "left_semi")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -113,10 +112,8 @@ def ci_stream_daily(spark: SparkSession, base: str, folder: str | None = None) -
         write_batch(rows, rows_root, batch_id)
         write_batch(batch.agg(F.max("loaded_at").alias("max_loaded")), marks_root, batch_id)
         mark = read_batches(session, marks_root, MARK_SCHEMA).agg(F.max("max_loaded")).first()[0]
-        emit_final(session, batch_id, mark)
+        if mark is not None:
+            write_batch(daily_intervals(pending(session, mark)), out_root, batch_id)
 
     run_to_end(weighing_stream(spark, base), handle, checkpoint)
-    run_to_end(weighing_stream(spark, base), handle, checkpoint)
-    # The input is exhausted: every remaining day is final.
-    emit_final(spark, 10 ** 11, None)
-    return read_batches(spark, out_root, DAILY_SCHEMA)
+    return read_batches(spark, out_root, DAILY_SCHEMA).unionByName(daily_intervals(pending(spark)))

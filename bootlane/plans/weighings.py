@@ -168,9 +168,8 @@ def ci_repeated_trials(spark: SparkSession, base: str, trials: int = 20) -> Data
 
     rows, stats = prepare(weighings(spark, base), "mass", ["obs_id"], SERIES, SEED)
     sums = poisson_sums_vectorised(rows, SERIES, REPLICATES * trials)
-    sums = sums.withColumn("trial", (F.floor((F.col("b") - F.lit(1)) / F.lit(REPLICATES)) + F.lit(1)).cast("int"))
-    moments = replicate_moments(sums, stats, SERIES, "poisson")
-    moments = moments.join(sums.select(*SERIES, "b", "trial"), SERIES + ["b"])
+    trial = (F.floor((F.col("b") - F.lit(1)) / F.lit(REPLICATES)) + F.lit(1)).cast("int")
+    moments = replicate_moments(sums, stats, SERIES, "poisson").withColumn("trial", trial)
     by = SERIES + ["trial"]
     summary = summarize_replicates(moments, by)
     trial_axis = spark.range(1, trials + 1).select(F.col("id").cast("int").alias("trial"))

@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+INTEGER = r"^[+-]?[0-9]+\z"
+DECIMAL = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 REASONS = ("bad_header", "empty_line", "field_count", "bad_id", "bad_mass")
 
 
@@ -39,7 +39,7 @@ def with_series(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _strip_cr(line):
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def header_ok(line) -> F.Column:

@@ -12,28 +12,17 @@ folders.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bootlane.sources.masses import latest_per_key
 
-_VERSION = re.compile(r"^v(\d{6})$")
-
-
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" not in path:
-        return path
-    return None
+_VERSION = re.compile(r"^v(\d{6,})$")
 
 
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    local = _local(path)
-    if local is not None:
-        return sorted(os.listdir(local)) if os.path.isdir(local) else []
+    """Names in a folder, on the file system to which Spark would write it."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -82,7 +71,7 @@ def merge_latest(spark: SparkSession, table_path: str, updates: DataFrame, keys:
     return spark.read.parquet(target)
 
 
-_BATCH = re.compile(r"^batch=(\d{6})$")
+_BATCH = re.compile(r"^batch=(\d{6,})$")
 
 
 def batches(spark: SparkSession, table_path: str) -> list[int]:
