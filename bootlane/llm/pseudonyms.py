@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bootlane.llm.common import free_name
 
-#: Rounds of the Feistel network.
+#: Rounds of the Feistel network, an even number.
 ROUNDS = 8
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
@@ -16,7 +18,15 @@ SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d(])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"
 #: Anything that could be personal data; what it is, and whether it is valid, is decided for each match.
-CANDIDATE = "|".join([EMAIL, ADDRESS, DATE, SOCIAL, CARD, PHONE])
+NUMBER = rf"(?=[\d+(])(?:{'|'.join([ADDRESS, DATE, SOCIAL, CARD, PHONE])})"
+CANDIDATE = f"{EMAIL}|{NUMBER}"
+#: Digits that one hash shifts, by three hexadecimal signs each.
+DIGITS_PER_HASH = 21
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def feistel(values: Column, radices: Column, key: str) -> Column:
@@ -26,33 +36,43 @@ def feistel(values: Column, radices: Column, key: str) -> Column:
     and the other half, in turns. So every array has one image, and no two
     have the same.
     """
-    half = F.floor(F.size(values) / 2).cast("int")
-
-    def shifted(own: Column, other: Column, offset: Column, turn: Column) -> Column:
-        digest = lambda i: F.sha2(F.concat_ws("|", F.lit(key), turn, i, F.array_join(other.cast("array<string>"), ",")), 256)
-        amount = lambda i: F.conv(F.substring(digest(i), 1, 12), 16, 10).cast("long")
-        return F.transform(own, lambda x, i: F.pmod(x + amount(i), radices[i + offset]).cast("int"))
 
-    def step(both: Column, turn: Column) -> Column:
-        a, b = both["a"], both["b"]
-        return F.when(turn % 2 == 0, F.struct(shifted(a, b, F.lit(0), turn).alias("a"), b.alias("b"))).otherwise(
-            F.struct(a.alias("a"), shifted(b, a, half, turn).alias("b"))
+    def shifted(own: Column, other: Column, radix: Column, turn: Column) -> Column:
+        text = F.array_join(other.cast("array<string>"), ",")
+        blocks = F.sequence(F.lit(0), F.floor(F.size(own) / DIGITS_PER_HASH).cast("int"))
+        hashes = bound(text, lambda t: F.transform(blocks, lambda i: F.sha2(F.concat_ws("|", F.lit(key), turn, i, t), 256)))
+        amount = lambda h, i: F.conv(
+            F.substr(h[F.floor(i / DIGITS_PER_HASH).cast("int")], i % DIGITS_PER_HASH * 3 + 1, F.lit(3)), 16, 10
+        ).cast("int")
+        return bound(hashes, lambda h: F.transform(own, lambda x, i: F.pmod(x + amount(h, i), radix[i]).cast("int")))
+
+    def permuted(both: Column) -> Column:
+        half = F.floor(F.size(both["values"]) / 2).cast("int")
+        parts = lambda x: (F.slice(x, 1, half), F.slice(x, half + 1, F.size(x) - half))
+        (a, b), (a_radix, b_radix) = parts(both["values"]), parts(both["radices"])
+        # Each round shifts the first part and swaps both, so after an even number they stand in their old places.
+        start = F.struct(a.alias("a"), b.alias("b"), a_radix.alias("ra"), b_radix.alias("rb"))
+        step = lambda s, turn: F.struct(
+            s["b"].alias("a"), shifted(s["a"], s["b"], s["ra"], turn).alias("b"), s["rb"].alias("ra"), s["ra"].alias("rb")
         )
+        return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda s: F.concat(s["a"], s["b"]))
 
-    start = F.struct(F.slice(values, 1, half).alias("a"), F.slice(values, half + 1, F.size(values) - half).alias("b"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda s: F.concat(s["a"], s["b"]))
+    return bound(F.struct(values.alias("values"), radices.alias("radices")), permuted)
 
 
 def same_format(text: Column, key: str) -> Column:
     """ASCII text with its digits, lower and upper case letters permuted among their kind; other signs stay."""
-    codes = F.transform(F.filter(F.split(text, ""), lambda c: c != ""), F.ascii)
     kind = lambda c, digit, lower, upper, other: (
         F.when(c.between(48, 57), digit).when(c.between(97, 122), lower).when(c.between(65, 90), upper).otherwise(other)
     )
-    base = F.transform(codes, lambda c: kind(c, F.lit(48), F.lit(97), F.lit(65), c))
-    radix = F.transform(codes, lambda c: kind(c, F.lit(10), F.lit(26), F.lit(26), F.lit(1)))
-    values = F.zip_with(codes, base, lambda c, b: c - b)
-    return F.array_join(F.zip_with(feistel(values, radix, key), base, lambda v, b: F.char(v + b)), "")
+
+    def permuted(codes: Column) -> Column:
+        base = F.transform(codes, lambda c: kind(c, F.lit(48), F.lit(97), F.lit(65), c))
+        radix = F.transform(codes, lambda c: kind(c, F.lit(10), F.lit(26), F.lit(26), F.lit(1)))
+        values = F.zip_with(codes, base, lambda c, b: c - b)
+        return F.array_join(F.zip_with(feistel(values, radix, key), base, lambda v, b: F.char(v + b)), "")
+
+    return bound(F.transform(F.filter(F.split(text, ""), lambda c: c != ""), F.ascii), permuted)
 
 
 def valid_card(digits: Column) -> Column:
@@ -61,11 +81,14 @@ def valid_card(digits: Column) -> Column:
 
 def new_card(card: Column, key: str) -> Column:
     """Another number with the same first digit and grouping and a valid check digit."""
-    size = F.length(card)
-    front = F.concat(F.substring(card, 1, 1), same_format(F.substr(card, F.lit(2), size - 2), key + "card"))
-    digits = F.regexp_replace(front, "[ -]", "")
-    check = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: valid_card(F.concat(digits, d.cast("string"))))[0]
-    return F.concat(front, check.cast("string"))
+    front = F.concat(F.substring(card, 1, 1), same_format(F.substr(card, F.lit(2), F.length(card) - 2), key + "card"))
+
+    def checked(front: Column) -> Column:
+        digits = F.regexp_replace(front, "[ -]", "")
+        fits = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: valid_card(F.concat(digits, d.cast("string"))))
+        return F.concat(front, fits[0].cast("string"))
+
+    return bound(front, checked)
 
 
 def new_date(date: Column, key: str) -> Column:
@@ -79,7 +102,7 @@ def new_date(date: Column, key: str) -> Column:
     small, large = F.when(late, 75).otherwise(92), F.when(late, 487).otherwise(397)
     day = F.date_diff(F.try_to_date(date, "yyyy-MM-dd"), first)
     moved = feistel(F.array(F.floor(day / large).cast("int"), (day % large).cast("int")), F.array(small, large), key + "date")
-    return F.date_format(F.date_add(first, (moved[0] * large + moved[1]).cast("int")), "yyyy-MM-dd")
+    return bound(moved, lambda m: F.date_format(F.date_add(first, (m[0] * large + m[1]).cast("int")), "yyyy-MM-dd"))
 
 
 def new_address(address: Column, key: str) -> Column:
@@ -116,10 +139,11 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     """
     found, between, made = (free_name(docs, c) for c in ("found", "between", "made"))
     text = F.col(text_col)
-    parts = docs.withColumns({
-        found: F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), between: F.split(text, CANDIDATE, -1),
+    matches = lambda pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    # Looking for addresses costs most, and few texts have the sign that all of them hold.
+    parts = docs.withColumn(found, F.when(F.contains(text, F.lit("@")), matches(CANDIDATE)).otherwise(matches(NUMBER))).withColumns({
+        between: F.when(F.size(found) > 0, F.split(text, CANDIDATE, -1)), made: F.transform(found, lambda m: pseudonym(m, key)),
     })
-    parts = parts.withColumn(made, F.transform(found, lambda m: pseudonym(m, key)))
     final = F.concat(F.zip_with(made, found, lambda new, old: F.coalesce(new, old)), F.array(F.lit("")))
     joined = F.array_join(F.zip_with(between, final, lambda a, b: F.concat(a, b)), "")
     return parts.withColumns({
