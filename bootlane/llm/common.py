@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bootlane.llm.unions import Unions
 from bootlane.session import work_dir
 
 #: White space of the word and line rules: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\x0b\f\r"
 #: A word is a run of anything else.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Edges that a task contracts at a time.
+PIECE_EDGES = 500_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -39,37 +45,60 @@ def word_count(text):
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def contracted(edges: DataFrame) -> DataFrame:
+    """As few edges as join the same ids within each piece of ``edges`` that a task reads, without a shuffle.
+
+    In each piece of bounded size every id keeps one edge (``a``), to the smallest one (``b``) that it reaches there.
+    """
+
+    def stars(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        ids, ends = np.unique(pd.concat(parts)[["a", "b"]].to_numpy(np.int64), return_inverse=True)
+        links = Unions(len(ids))
+        links.link(ends.reshape(-1, 2).tolist())
+        roots = np.array(links.roots(), np.int64)
+        moved = np.flatnonzero(roots != np.arange(len(ids)))
+        return pd.DataFrame({"a": ids[moved], "b": ids[roots[moved]]})
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch)
+            n += len(batch)
+            if n >= PIECE_EDGES:
+                yield stars(held)
+                held, n = [], 0
+        if n:
+            yield stars(held)
+
+    return edges.select("a", "b").mapInPandas(merge, "a long, b long")
+
+
 def components(edges: DataFrame, name: str = "components") -> DataFrame:
     """Smallest id reachable from every id in ``edges`` (columns ``a``, ``b``, longs).
 
     Returns ``(id, component)`` for every id that has an edge to another one.
-    Alternates two steps until every group is a star around its smallest id: every id hands its smallest
-    neighbour to its larger neighbours, then every id links its smaller
-    neighbours to the smallest of them. Both keep groups intact, and few rounds do even for long chains. Each
-    step is a pre-aggregated minimum and a join whose sides are both dealt by
-    key, so Spark can split the join of an id with very many neighbours.
+    Repeats three steps until every group is a star around its smallest id: tasks contract the edges that they
+    read, then every id hands its smallest neighbour to its larger neighbours, then every id links its smaller
+    neighbours to the smallest of them. All keep groups intact, and few rounds do even for long chains. The last two
+    are a pre-aggregated minimum and a join whose sides are both dealt by key, so Spark can split the join of an id
+    with very many neighbours.
     """
-    now = stored(
-        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), name
-    )
+    now = stored(contracted(edges), name)
     while True:
-        # Stars are left once no id has two links to smaller ones, or one to a smaller and one to a larger id.
-        ends = now.select(F.col("a").alias("id"), F.lit(1).alias("up")).unionByName(
-            now.select(F.col("b").alias("id"), F.lit(0).alias("up"))
-        )
-        if not ends.groupBy("id").agg(F.sum("up").alias("ups"), F.min("up").alias("least")).where("ups > least").limit(1).count():
-            return now.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
-                now.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
-            )
+        now = stored(contracted(now), name)
         ends = now.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
             now.select(F.col("b").alias("u"), F.col("a").alias("v"))
         )
-        nearest = stored(ends.groupBy("u").agg(F.least(F.first("u"), F.min("v")).alias("m")), name)
-        large = stored(now.join(nearest, F.col("b") == F.col("u")).select("a", F.col("m").alias("b")).distinct(), name)
+        nearest = ends.groupBy("u").agg(F.min("v").alias("least"), F.max("v").alias("most"))
+        nearest = stored(nearest.withColumn("m", F.least("u", "least")), name)
+        # Stars are left once no id has two neighbours of which one is smaller.
+        if not nearest.where("least < u and least < most").limit(1).count():
+            return nearest.select(F.col("u").alias("id"), F.col("m").alias("component"))
+        large = stored(now.join(nearest, F.col("b") == F.col("u")).select("a", F.col("m").alias("b")), name)
         smallest = stored(large.groupBy("a").agg(F.min("b").alias("m")), name)
         now = stored(
             large.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-            .unionByName(smallest.select("a", F.col("m").alias("b"))).distinct(),
+            .unionByName(smallest.select("a", F.col("m").alias("b"))),
             name,
         )
 
