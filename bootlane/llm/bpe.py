@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gc
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -31,6 +32,8 @@ MARKS = ".,;:!?*#$%&|)\""
 #: Cached words, and steps of the transducer, after which either starts afresh.
 CACHE_ENTRIES = 250_000
 STEPS = 500_000
+#: Characters of the longest word that is cached.
+CACHED_LENGTH = 64
 #: Bytes after which an encoding looks for a border that no token under way crosses, to emit what it has.
 WINDOW = 4096
 #: Ids that a decoder gets at a time.
@@ -175,6 +178,22 @@ class MergeTransducer:
         return back[::-1]
 
 
+class Matches(dict):
+    """The ids of matches of the split pattern, kept for the next text."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, match: str) -> tuple[int, ...]:
+        ids = self.encode(match.encode("utf-8"))
+        if len(match) <= CACHED_LENGTH:
+            if len(self) > CACHE_ENTRIES:
+                self.clear()
+            self[match] = ids
+        return ids
+
+
 class Encoder(dict):
     """Encodes whole texts; as a dict, keeps the ids of words that follow a space."""
 
@@ -184,6 +203,7 @@ class Encoder(dict):
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.transducer, self.split = MergeTransducer(ranks), regex.compile(PATTERN).findall
+        self.matches = Matches(self.transducer.encode)
         self.space = re.compile(rf"[{SPACE}]").match
 
     def __missing__(self, word: str) -> tuple[int, ...]:
@@ -193,17 +213,17 @@ class Encoder(dict):
             self.clear()
         stem = word.rstrip(MARKS)
         if len(stem) < len(word) and stem.isalpha():
-            ids = self[stem] + self.transducer.encode(word[len(stem):].encode("ascii"))
+            ids = self[stem] + self.matches[word[len(stem):]]
         else:
             ids = self.chunk(" " + word)
-        self[word] = ids
+        if len(word) <= CACHED_LENGTH:
+            self[word] = ids
         return ids
 
     def chunk(self, text: str) -> tuple[int, ...]:
-        encode = self.transducer.encode
         if text[1:].isalpha() and text[0] == " ":
-            return encode(text.encode("utf-8"))
-        return tuple(chain.from_iterable(encode(m.encode("utf-8")) for m in self.split(text)))
+            return self.transducer.encode(text.encode("utf-8"))
+        return tuple(chain.from_iterable(map(self.matches.__getitem__, self.split(text))))
 
     def encode(self, text: str) -> Iterable[int]:
         first, *rest = text.split(" ")
@@ -270,6 +290,7 @@ def round_trip(spark: SparkSession, path: str):
         encoder = _encoder(file.value)
         for batch in texts:
             ends, ids, decoded = [0], [], []
+            gc.disable()  # else it walks through all states and cached words again and again
             for text in batch:
                 own = encoder.encode(text.as_py() or "")
                 decoder = StreamingDecoder(encoder.transducer.tokens)
@@ -277,6 +298,7 @@ def round_trip(spark: SparkSession, path: str):
                 decoded.append("".join([*parts, decoder.finish()]))
                 ids.append(np.array(own, np.int32))
                 ends.append(ends[-1] + len(own))
+            gc.enable()
             flat = pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
             yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
