@@ -22,6 +22,10 @@ BLOCK_ROWS, PIVOTS = 256, 8
 CACHE_ENTRIES = 500_000
 #: Ratio of a size class's bounds; sets of one class are cut alike.
 CLASS_RATIO = 1.5
+#: Signatures after which a task merges those that it has read.
+PIECE_MARKS = 2_000_000
+#: Bits of a shingle's hash that choose the counter of its frequency: the counters' number is fixed.
+COUNTER_BITS = 20
 
 
 class WordHashes(dict):
@@ -99,6 +103,91 @@ def signatures(own: np.ndarray, least: Fraction) -> np.ndarray:
     return np.unique(np.concatenate(out)) if out else own[:0]
 
 
+def arrays(values: list[np.ndarray]) -> pa.ListArray:
+    """A column of arrays of 64-bit numbers."""
+    ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *values]).view(np.int64)))
+
+
+def frequencies(sets: DataFrame) -> np.ndarray:
+    """How many of ``sets`` (arrays ``own``) hold each shingle, in a fixed number of counters that shingles share."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            hashes = batch.column("own").flatten().to_numpy().view(np.uint64)
+            total += np.bincount((hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["counter", "n"])
+
+    found = sets.select("own").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(1 << COUNTER_BITS, np.int64)
+    out[found["counter"]] = found["n"]
+    return out
+
+
+def rarest(own: np.ndarray, counts: np.ndarray, least: Fraction) -> np.ndarray:
+    """The rarest elements of a set, so many that similar sets share one of them.
+
+    Any order that all sets have in common will do, so shared counters make this less selective but never wrong.
+    """
+    order = np.lexsort((own, counts[(own >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]))
+    return own[order[:len(own) + 1 - -(-least.numerator * len(own) // least.denominator)]]
+
+
+def merged_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link the ids that share a mark within each piece of ``id, marks`` that a task reads.
+
+    Returns ``mark, a, b``: each mark of a piece once, with an id ``a`` that stands for all that have it there, and
+    links ``a``, ``b`` with a mark of no meaning. So no mark has more rows than there are pieces.
+    """
+
+    def piece(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held).combine_chunks()
+        ids = table["id"].to_numpy()
+        lists = table["marks"].chunk(0)
+        owner = np.repeat(np.arange(len(ids)), np.diff(lists.offsets.to_numpy()))
+        marks, first, which = np.unique(lists.flatten().to_numpy(), return_index=True, return_inverse=True)
+        links, others = Unions(len(ids)), owner[first][which]
+        differ = others != owner
+        links.link(np.unique(np.stack([others[differ], owner[differ]], 1), axis=0).tolist())
+        roots = np.array(links.roots(), np.int64)
+        moved = np.flatnonzero(roots != np.arange(len(ids)))
+        a = pa.array(np.concatenate([ids[roots[owner[first]]], ids[moved]]))
+        b = pa.concat_arrays([pa.nulls(len(marks), pa.int64()), pa.array(ids[roots[moved]])])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([marks, ids[moved]])), a, b], ["mark", "a", "b"])
+
+    held, n = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            n += len(batch.column("marks").flatten())
+        if n >= PIECE_MARKS:
+            yield piece(held)
+            held, n = [], 0
+    if held:
+        yield piece(held)
+
+
+def mark_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links ``a, b`` between neighbours of the same mark in sorted rows ``mark, a, b``, and the links among the rows."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        done = batch.filter(batch.column("b").is_valid())
+        marks, a = (batch.filter(batch.column("b").is_null()).column(c).to_numpy() for c in ("mark", "a"))
+        if last is not None:
+            marks, a = np.r_[last[0], marks], np.r_[last[1], a]
+        if len(marks):
+            last = marks[-1:], a[-1:]
+        same = np.flatnonzero((marks[1:] == marks[:-1]) & (a[1:] != a[:-1]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.concat_arrays([done.column("a"), pa.array(a[same + 1])]), pa.concat_arrays([done.column("b"), pa.array(a[same])])],
+            ["a", "b"],
+        )
+
+
 def linked_sets(sets: list[np.ndarray], least: Fraction) -> list[int]:
     """For each set the smallest position of a set that it is linked with, directly or not.
 
@@ -164,8 +253,9 @@ def similar_groups(
     Returns ``doc_id, n_shingles, component_id`` for each input row;
     ``component_id`` is the smallest id reachable by links, its own included.
     Exact. Equal sets are linked at once and one of them stands for all.
-    The others are gathered into clusters by shared signatures, and prefix
-    trees verify the links of each cluster. A large cluster is cut into blocks
+    The others are gathered into clusters by shared signatures, large clusters
+    once more by shared rare shingles, and prefix trees verify the links of
+    each cluster. A cluster that is still large is cut into blocks
     that each hold a few common members; after that only members outside its
     largest group still meet all the rest. Null texts and texts without words
     link with nothing. Ids are unique; rows with a null id are left out.
@@ -175,25 +265,45 @@ def similar_groups(
     def describe(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             sets = [shingles(t.as_py(), words) for t in batch]
-            marks = [signatures(s, least).view(np.int64) for s in sets]
+            marks = arrays([signatures(s, least) for s in sets])
             digest = [(int(s.sum()), int(mixed(s ^ np.uint64(7)).sum())) for s in sets]
-            ends = np.cumsum([0, *map(len, marks)]).astype(np.int32)
             h1, h2 = (pa.array(np.array([d[i] for d in digest], np.uint64).view(np.int64)) for i in (0, 1))
-            flat = pa.array(np.concatenate(marks) if marks else np.zeros(0, np.int64))
             yield pa.StructArray.from_arrays(
-                [pa.array([len(s) for s in sets], pa.int64()), h1, h2, pa.ListArray.from_arrays(pa.array(ends), flat)],
-                ["n", "h1", "h2", "marks"],
+                [pa.array([len(s) for s in sets], pa.int64()), h1, h2, marks], ["n", "h1", "h2", "marks"]
             )
 
+    @F.arrow_udf("array<bigint>")
+    def hashes(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            yield arrays([shingles(t.as_py(), words) for t in batch])
+
     own = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = stored(own.select("id", describe("text").alias("d")).select("id", "d.*"), "shingle-sets")
     kinds = stored(sets.where("n > 0").groupBy("n", "h1", "h2").agg(F.min("id").alias("first")), "kinds")
-    marks = sets.join(kinds.select(F.col("first").alias("id")), "id", "left_semi").select("id", F.explode("marks").alias("mark"))
-    shared = stored(
-        marks.groupBy("mark").agg(F.min("id").alias("a"), F.max("id").alias("z")).where("a <> z").select("mark", "a"), "shared-marks"
-    )
-    edges = marks.join(shared, "mark").where("a <> id").select("a", F.col("id").alias("b"))
-    clusters = components(edges, "clusters")
+    def gathered(marked: DataFrame, name: str) -> DataFrame:
+        """Clusters of ids joined by shared ``marks``."""
+        marks = marked.select("id", "marks").mapInArrow(merged_marks, "mark long, a long, b long")
+        edges = marks.repartition("mark").sortWithinPartitions("mark").mapInArrow(mark_links, "a long, b long")
+        return components(edges, name)
+
+    # Of equal sets only the first is verified.
+    clusters = gathered(sets.where("n > 0"), "clusters").join(kinds.select(F.col("first").alias("id")), "id", "left_semi")
+    sizes = clusters.groupBy("component").agg(F.count("*").alias("size")).where("size > 1")
+    clusters = stored(clusters.join(sizes, "component"), "clusters")
+    crowded = clusters.where(F.col("size") > BLOCK_ROWS).select("id")
+    if crowded.limit(1).count():
+        # Passages that many documents share chain unlike ones together; rare shingles tell these apart.
+        crowded = stored(own.join(crowded, "id").select("id", hashes("text").alias("own")), "crowded")
+        counts = docs.sparkSession.sparkContext.broadcast(frequencies(crowded))
+
+        @F.arrow_udf("array<bigint>")
+        def rare(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                own = (x.values.to_numpy().view(np.uint64) for x in batch)
+                yield arrays([rarest(x, counts.value, least) for x in own])
+
+        finer = gathered(crowded.select("id", rare("own").alias("marks")), "finer")
+        clusters = stored(clusters.where(F.col("size") <= BLOCK_ROWS).select("id", "component").unionByName(finer), "clusters")
 
     def verify(_: tuple, block: pd.DataFrame) -> pd.DataFrame:
         """Pairs that join the same documents as all links of a block do."""
