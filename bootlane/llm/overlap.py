@@ -120,9 +120,9 @@ def frequencies(sets: DataFrame) -> np.ndarray:
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["counter", "n"])
 
-    found = sets.select("own").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    found = sets.select("own").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(1 << COUNTER_BITS, np.int64)
-    out[found["counter"]] = found["n"]
+    out[found["counter"].to_numpy()] = found["n"].to_numpy()
     return out
 
 
