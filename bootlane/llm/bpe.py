@@ -31,7 +31,7 @@ WORD_START = re.compile(rf"(?=\x20[^{SPACE}])")
 MARKS = ".,;:!?*#$%&|)\""
 #: Cached words, and steps of the transducer, after which either starts afresh.
 CACHE_ENTRIES = 250_000
-STEPS = 500_000
+STEPS = 300_000
 #: Characters of the longest word that is cached.
 CACHED_LENGTH = 64
 #: Bytes after which an encoding looks for a border that no token under way crosses, to emit what it has.
@@ -83,6 +83,8 @@ class MergeTransducer:
 
     def forget(self) -> None:
         """Start afresh with the one state before any byte."""
+        for state in getattr(self, "states", {}).values():
+            state.clear()  # states lead to each other, so nothing else would free them at once
         start = ((-1, b""),)
         self.start = State(start, self.step)
         self.states, self.made = {start: self.start}, 0
