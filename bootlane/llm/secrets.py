@@ -23,8 +23,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Runs that can hold an encoded key or a signed token, by their first signs and length.
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[Meb]|30|6[fF])[A-Za-z0-9+/_-]{16,}={0,2}(?:\.[A-Za-z0-9_-]+){0,2}")
-#: The body between the lines that frame a private key.
-FRAMED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]*PRIVATE KEY-----")
+#: How encoded JSON objects, DER sequences and OpenSSH keys start; they can stand within a longer run, such as a path.
+HEAD = re.compile(r"ey[JA]|ew[ok0]|MI|M[A-H].CAQ|b3BlbnNzaC")
+TOKEN = re.compile(r"[A-Za-z0-9_-]+={0,2}(?:\.[A-Za-z0-9_-]+){2}")
+RUN = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+#: The body between the lines that frame a private key. Its line breaks may be escaped, as in JSON.
+FRAMED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]++|\\++[nr])++)-----END [A-Z ]*PRIVATE KEY-----")
+BREAK = re.compile(r"\s+|\\+[nr]")
+#: Object identifiers of password-based encryption (PKCS #5 and #12) start so.
+ENCRYPTION = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 SPANS = ArrayType(StructType().add("kind", "string").add("start", "integer").add("end", "integer"))
 
@@ -58,10 +65,17 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_der_key(data: bytes) -> bool:
-    """A private key in DER: one sequence whose elements fill it, led by a small version number."""
+    """A private key in DER: one sequence whose elements fill it.
+
+    A small version number leads a plain key. An encrypted one is the method
+    of its encryption and a string of bytes.
+    """
     if len(data) < 24 or data[0] != 0x30 or not (outer := der_items(data)) or len(outer) != 1:
         return False
     inner = der_items(outer[0][1])
+    if inner and [tag for tag, _ in inner] == [0x30, 0x04]:
+        method = der_items(inner[0][1])
+        return bool(method) and method[0][0] == 0x06 and method[0][1].startswith(ENCRYPTION)
     return bool(inner) and len(inner) >= 3 and inner[0][0] == 0x02 and inner[0][1] in (b"\0", b"\1")
 
 
@@ -104,6 +118,34 @@ def structure(run: str) -> str | None:
     return None
 
 
+def der_end(text: str, start: int) -> int | None:
+    """Where the base64 of a DER sequence that starts at ``start`` ends by its own length; None if it can't be a key."""
+    head = decoded(text[start:start + 12])
+    if not head or len(head) < 9:
+        return None
+    n = head[1] & 0x7F if head[1] >= 0x80 else 0
+    if n > 4 or head[2 + n] not in (0x02, 0x30):
+        return None
+    size = 2 + n + (int.from_bytes(head[2:2 + n], "big") if n else head[1])
+    end = start - -4 * size // 3
+    return end if end <= len(text) else None
+
+
+def spans_from_heads(text: str) -> Iterator[tuple[str, int, int]]:
+    """Keys and signed tokens by how they start, wherever that is."""
+    for m in HEAD.finditer(text):
+        start = m.start()
+        if m[0][0] == "e":
+            if (run := TOKEN.match(text, start)) and is_signed_token(run[0]):
+                yield "jwt", *run.span()
+        elif m[0][0] == "b":
+            if (run := RUN.match(text, start)) and structure(run[0]) == "openssh":
+                yield "openssh", *run.span()
+        elif (end := der_end(text, start)) and is_der_key(decoded(text[start:end]) or b""):
+            padding = -(end - start) % 4
+            yield "der", start, end + padding * (text[end:end + padding] == "=" * padding)
+
+
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """All spans (kind, start, end) in a text, in code points, ends exclusive, ordered by start and kind."""
     spans = {("assign", *m.span()) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 6}
@@ -111,8 +153,9 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
         spans |= {("access", *m.span()) for m in ACCESS.finditer(text)}
     spans |= {("hex", *m.span()) for m in HEX.finditer(text)}
     spans |= {(kind, *m.span()) for m in ENCODED.finditer(text) if (kind := structure(m[0]))}
+    spans |= set(spans_from_heads(text))
     if "PRIVATE KEY-----" in text:
-        spans |= {(kind, *m.span(1)) for m in FRAMED.finditer(text) if (kind := structure("".join(m[1].split())))}
+        spans |= {(kind, *m.span(1)) for m in FRAMED.finditer(text) if (kind := structure(BREAK.sub("", m[1])))}
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
