@@ -16,10 +16,12 @@ ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
-PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d(])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"
+PHONE = r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d(])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"
 #: Anything that could be personal data; what it is, and whether it is valid, is decided for each match.
 NUMBER = rf"(?=[\d+(])(?:{'|'.join([ADDRESS, DATE, SOCIAL, CARD, PHONE])})"
 CANDIDATE = f"{EMAIL}|{NUMBER}"
+#: What a phone number keeps: its country code, if it has one, and zeros before the number itself.
+PREFIX = r"^(?:\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}))?0*"
 #: Digits that one hash shifts, by three hexadecimal signs each.
 DIGITS_PER_HASH = 21
 
@@ -75,20 +77,41 @@ def same_format(text: Column, key: str) -> Column:
     return bound(F.transform(F.filter(F.split(text, ""), lambda c: c != ""), F.ascii), permuted)
 
 
+def spelled_as(text: Column, digits: Column) -> Column:
+    """``digits`` in the places of the digits of ``text``, between its separators."""
+    place = lambda i: F.length(F.regexp_replace(F.substr(text, F.lit(1), i + 1), r"\D", ""))
+    signs = F.filter(F.split(text, ""), lambda c: c != "")
+    put = lambda d: F.transform(signs, lambda c, i: F.when(c.between("0", "9"), F.substr(d, place(i), F.lit(1))).otherwise(c))
+    return F.array_join(bound(digits, put), "")
+
+
 def valid_card(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
 
 def new_card(card: Column, key: str) -> Column:
-    """Another number with the same first digit and grouping and a valid check digit."""
-    front = F.concat(F.substring(card, 1, 1), same_format(F.substr(card, F.lit(2), F.length(card) - 2), key + "card"))
+    """Another number with the same first digit and a valid check digit, grouped alike; the grouping has no part in it."""
+    old = F.regexp_replace(card, "[ -]", "")
+    front = F.concat(F.substring(old, 1, 1), same_format(F.substr(old, F.lit(2), F.length(old) - 2), key + "card"))
 
     def checked(front: Column) -> Column:
-        digits = F.regexp_replace(front, "[ -]", "")
-        fits = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: valid_card(F.concat(digits, d.cast("string"))))
+        fits = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: valid_card(F.concat(front, d.cast("string"))))
         return F.concat(front, fits[0].cast("string"))
 
-    return bound(front, checked)
+    return spelled_as(card, bound(front, checked))
+
+
+def new_phone(phone: Column, key: str) -> Column:
+    """Another number with the same prefix, written alike; neither the prefix nor the separators have a part in it."""
+    old = F.regexp_replace(phone, r"[^\d+]", "")
+    digits = F.filter(F.split(F.regexp_replace(old, PREFIX, ""), ""), lambda c: c != "")
+    # The first digit is no zero and becomes none, so that numbers with other prefixes stay apart.
+    least = lambda i: F.when(i == 0, 1).otherwise(0)
+    moved = feistel(
+        F.transform(digits, lambda c, i: c.cast("int") - least(i)), F.transform(digits, lambda c, i: 10 - least(i)), key + "phone"
+    )
+    new = F.array_join(F.transform(moved, lambda v, i: (v + least(i)).cast("string")), "")
+    return spelled_as(phone, F.concat(F.translate(F.regexp_extract(old, PREFIX, 0), "+", ""), new))
 
 
 def new_date(date: Column, key: str) -> Column:
@@ -113,7 +136,6 @@ def new_address(address: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match, or null if it isn't valid personal data."""
     kept = lambda pattern: F.regexp_extract(value, pattern, 0)
-    after = lambda pattern: F.regexp_replace(value, pattern, "")
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     valid_address = F.forall(F.split(value, r"\."), lambda p: p.cast("int") <= 255)
     return (
@@ -122,7 +144,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(DATE), F.when(value.rlike("^(?:19|20)") & F.try_to_date(value, "yyyy-MM-dd").isNotNull(), new_date(value, key)))
         .when(whole(SOCIAL), F.when(~value.rlike("^(?:000|666|9)|-00-|-0000$"), same_format(value, key + "social")))
         .when(whole(CARD), F.when(valid_card(F.regexp_replace(value, "[ -]", "")), new_card(value, key)))
-        .otherwise(F.concat(kept(r"^\+\d{1,3}(?=[ .(-])"), same_format(after(r"^\+\d{1,3}(?=[ .(-])"), key + "phone")))
+        .otherwise(new_phone(value, key))
     )
 
 
@@ -133,7 +155,8 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     check digit, phone numbers, social security numbers and ISO dates from
     1900 to 2099. A pseudonym has the format of its value and is valid where
     the value was; it depends on the value and ``key`` alone, so equal values
-    stay linked in all documents, and different ones stay apart. Numbers that
+    stay linked in all documents, and different ones stay apart. Cards and phone
+    numbers are equal if their digits are, however they are grouped. Numbers that
     fail validation stay, as does everything else. A null text stays null and
     counts 0. A column ``n_replaced`` of ``docs`` is replaced.
     """

@@ -44,3 +44,19 @@ def test_formats_and_links(spark):
     assert re.fullmatch(r"from (\d+\.){3}\d+ not 10\.0\.0\.999, id \d{3}-\d\d-\d{4}", rows[3].text)
     assert re.fullmatch(r"[a-z]{70}@example\.com", rows[4].text) and rows[4].text != texts[4]
     assert [rows[i].text for i in (5, 6, 7)] == texts[5:]
+
+
+def replaced(spark, texts: list[str]) -> list[tuple[str, int]]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    return [(r.text, r.n_replaced) for r in pseudonymise(docs, "k").orderBy("doc_id").collect()]
+
+
+def test_equal_numbers_stay_linked_however_they_are_grouped(spark):
+    # All numbers here are made up for the test.
+    cards = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"]
+    phones = ["+12025551015", "+1 (202) 555-1015", "+1 202 555 1015", "+1.202.555.1015", "(202) 555-1015"]
+    rows = replaced(spark, cards + phones)
+    for old, new in ((cards, rows[:3]), (phones, rows[3:])):
+        assert all(n == 1 and re.sub(r"\d", "0", text) == re.sub(r"\d", "0", o) for o, (text, n) in zip(old, new))
+        digits = {re.sub(r"\D", "", text)[-10 if old is phones else 0:] for text, _ in new}
+        assert len(digits) == 1 and digits.isdisjoint({"4111111111111111", "2025551015"})
