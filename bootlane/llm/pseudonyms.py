@@ -14,11 +14,24 @@ ROUNDS = 8
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
+#: Day or month first.
+SPELLED_DATE = "|".join(
+    rf"(?<![\d{s}])\d{{1,2}}{s}\d{{1,2}}{s}(?:19|20)\d{{2}}(?!{s}?\d|{after})" for s, after in ((r"\.", r"\.\d"), ("/", "/"), ("-", "-"))
+)
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
-PHONE = r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d(])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"
+PHONE = r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+#: Phone numbers without a country code: North American, French, Spanish, and those with a zero before the area code.
+NATIONAL = "|".join([
+    r"(?<!\d)(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    r"(?<![\d.-])0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})(?!\d)",
+    r"(?<![\d.,-])(?<!\d )(?:[6-9]\d\d(?: \d\d){3}|[89]\d \d{3} \d\d \d\d|[67]\d\d \d{3} \d{3})(?! ?\d)",
+    # Five digits, a hyphen and four more are a postal code.
+    r"(?<![\d.,/-])(?!\d{5}-\d{4}(?!\d))(?:\(0\d{1,4}\) ?|0\d{1,4}(?: ?[/-] ?| ))"
+    r"(?:\d{3,4}[ -]\d{3,5}|\d{2,3}(?: \d\d){2,3}|\d{4,9}(?:-\d{1,4})?)(?!\d)",
+])
 #: Anything that could be personal data; what it is, and whether it is valid, is decided for each match.
-NUMBER = rf"(?=[\d+(])(?:{'|'.join([ADDRESS, DATE, SOCIAL, CARD, PHONE])})"
+NUMBER = rf"(?=[\d+(])(?:{'|'.join([ADDRESS, DATE, SPELLED_DATE, SOCIAL, CARD, PHONE, NATIONAL])})"
 CANDIDATE = f"{EMAIL}|{NUMBER}"
 #: What a phone number keeps: its country code, if it has one, and zeros before the number itself.
 PREFIX = r"^(?:\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}))?0*"
@@ -115,17 +128,40 @@ def new_phone(phone: Column, key: str) -> Column:
 
 
 def new_date(date: Column, key: str) -> Column:
-    """Another day of the same century, for the years 1900 to 2099.
+    """Another day of the same century, for the years 1900 to 2099, written alike; null if there is no such day.
 
-    The 36,524 and 36,525 days of these centuries are 92 x 397 and 75 x 487,
+    A date that can be read with the day or the month first counts as day
+    first. Days up to the 12th stay among themselves, so its pseudonym can
+    be read both ways too. The 36,524 and 36,525 days of these centuries are 92 x 397 and 75 x 487,
     so a day is a number of two digits with these radices.
     """
-    late = F.substring(date, 1, 2) == "20"
-    first = F.when(late, F.to_date(F.lit("2000-01-01"))).otherwise(F.to_date(F.lit("1900-01-01")))
-    small, large = F.when(late, 75).otherwise(92), F.when(late, 487).otherwise(397)
-    day = F.date_diff(F.try_to_date(date, "yyyy-MM-dd"), first)
-    moved = feistel(F.array(F.floor(day / large).cast("int"), (day % large).cast("int")), F.array(small, large), key + "date")
-    return bound(moved, lambda m: F.date_format(F.date_add(first, (m[0] * large + m[1]).cast("int")), "yyyy-MM-dd"))
+    parts = F.split(date, "[./-]")
+    read = lambda *order: F.try_to_date(F.concat_ws("-", *(F.get(parts, F.lit(i)) for i in order)), "yyyy-M-d")
+    iso, day_first, month_first = read(0, 1, 2), read(2, 1, 0), read(2, 0, 1)
+
+    def moved(day: Column) -> Column:
+        late = F.year(day) >= 2000
+        first = F.when(late, F.to_date(F.lit("2000-01-01"))).otherwise(F.to_date(F.lit("1900-01-01")))
+        small, large = F.when(late, 75).otherwise(92), F.when(late, 487).otherwise(397)
+        n = F.date_diff(day, first)
+        digits = feistel(F.array(F.floor(n / large).cast("int"), (n % large).cast("int")), F.array(small, large), key + "date")
+        return bound(digits, lambda m: F.date_add(first, (m[0] * large + m[1]).cast("int")))
+
+    def walked(old: Column) -> Column:
+        # Going on from image to image until one is of the same kind permutes each kind; 64 steps always do in practice.
+        ends = lambda day: day.isNotNull() & ((F.dayofmonth(day) > 12) == (F.dayofmonth(old) > 12))
+        step = lambda day, _: F.when(ends(day), day).otherwise(moved(F.coalesce(day, old)))
+        return F.aggregate(F.sequence(F.lit(1), F.lit(64)), F.lit(None).cast("date"), step)
+
+    def written(new: Column) -> Column:
+        short = date.rlike(r"(?<!\d)\d(?!\d)")
+        either = lambda brief, full: F.when(short, F.date_format(new, brief)).otherwise(F.date_format(new, full))
+        spelled = F.when(day_first.isNotNull(), either("d-M-yyyy", "dd-MM-yyyy")).otherwise(either("M-d-yyyy", "MM-dd-yyyy"))
+        return F.when(iso.isNotNull(), F.date_format(new, "yyyy-MM-dd")).otherwise(
+            F.replace(spelled, F.lit("-"), F.regexp_extract(date, "[./-]", 0))
+        )
+
+    return bound(bound(F.coalesce(iso, day_first, month_first), walked), written)
 
 
 def new_address(address: Column, key: str) -> Column:
@@ -141,10 +177,10 @@ def pseudonym(value: Column, key: str) -> Column:
     return (
         F.when(F.contains(value, F.lit("@")), F.concat(same_format(F.substring_index(value, "@", 1), key + "email"), kept("@.*$")))
         .when(whole(ADDRESS), F.when(valid_address, new_address(value, key)))
-        .when(whole(DATE), F.when(value.rlike("^(?:19|20)") & F.try_to_date(value, "yyyy-MM-dd").isNotNull(), new_date(value, key)))
+        .when(whole(f"{DATE}|{SPELLED_DATE}"), F.when(value.rlike("^(?:19|20)..-|[./-](?:19|20)..$"), new_date(value, key)))
         .when(whole(SOCIAL), F.when(~value.rlike("^(?:000|666|9)|-00-|-0000$"), same_format(value, key + "social")))
         .when(whole(CARD), F.when(valid_card(F.regexp_replace(value, "[ -]", "")), new_card(value, key)))
-        .otherwise(new_phone(value, key))
+        .when(value.startswith("+") | F.length(F.regexp_replace(value, r"\D", "")).between(9, 12), new_phone(value, key))
     )
 
 
@@ -152,8 +188,8 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     """Replace personal data in every text by pseudonyms and count them in ``n_replaced``.
 
     Found are e-mail addresses, IPv4 addresses, payment cards with a valid
-    check digit, phone numbers, social security numbers and ISO dates from
-    1900 to 2099. A pseudonym has the format of its value and is valid where
+    check digit, phone numbers with a country code or in national formats, social
+    security numbers, and dates from 1900 to 2099 (ISO, day first or month first). A pseudonym has the format of its value and is valid where
     the value was; it depends on the value and ``key`` alone, so equal values
     stay linked in all documents, and different ones stay apart. Cards and phone
     numbers are equal if their digits are, however they are grouped. Numbers that

@@ -60,3 +60,20 @@ def test_equal_numbers_stay_linked_however_they_are_grouped(spark):
         assert all(n == 1 and re.sub(r"\d", "0", text) == re.sub(r"\d", "0", o) for o, (text, n) in zip(old, new))
         digits = {re.sub(r"\D", "", text)[-10 if old is phones else 0:] for text, _ in new}
         assert len(digits) == 1 and digits.isdisjoint({"4111111111111111", "2025551015"})
+
+
+def test_national_phone_numbers_and_spelled_dates(spark):
+    # All numbers and dates here are made up for the test.
+    phones = ["(202) 555 1015", "202 555 1015", "030 1234567", "(030) 1234567", "020 7946 0958", "06 12 34 56 78", "06.12.34.56.78",
+              "044 123 45 67", "0171/1234567", "612 34 56 78"]
+    dates = ["28.02.1987", "28/02/1987", "02/28/1987", "28-02-1987", "1987-02-28"]
+    others = ["31.02.1987", "13/13/1987", "02139-4307", "1.2.3", "030 12345", "05-2011"]
+    rows = replaced(spark, [f"on {x}, then" for x in phones + dates + others] + ["03/04/1987", "3.4.1987"])
+    for old, (text, n) in zip(phones + dates, rows):
+        assert n == 1 and old not in text and re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"on {old}, then")
+    days = [re.findall(r"\d+", text) for text, _ in rows[len(phones):len(phones) + len(dates)]]
+    assert len({(d[2], d[1], d[0]) for d in (days[0], days[1], [days[2][1], days[2][0], days[2][2]], days[3], days[4][::-1])}) == 1
+    assert 12 < int(days[0][0]) <= 31 and 1 <= int(days[0][1]) <= 12
+    assert rows[len(phones + dates):-2] == [(f"on {x}, then", 0) for x in others]
+    day, month, year = map(int, rows[-2][0].split("/"))
+    assert day <= 12 and month <= 12 and rows[-1] == (f"{day}.{month}.{year}", 1)
