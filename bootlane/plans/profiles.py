@@ -22,6 +22,7 @@ from bootlane.operators.index import global_position
 from bootlane.operators.quantiles import quantile_columns
 from bootlane.plans.weighings import SERIES, SERIES_COLONY, weighings
 from bootlane.session import work_dir
+from bootlane.sources.catalog import dealt_by_series
 from bootlane.sources.csv import load_csv_typed
 from bootlane.sources.masses import WEIGHING_COLUMNS, current_weighings, null_quarantine
 from bootlane.sources.tables import read_table
@@ -74,7 +75,7 @@ def export_series_csv(current: DataFrame, catalog: DataFrame, folder: str) -> No
     """
     rows = current.join(catalog.select("dataset_id", "file"), "dataset_id").select(
         F.col("obs_id").alias("id"), "mass", "file")
-    (rows.repartition("file").write.mode("overwrite").partitionBy("file")
+    (dealt_by_series(rows, "file").write.mode("overwrite").partitionBy("file")
      .option("header", True).csv(folder))
 
 

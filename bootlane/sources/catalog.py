@@ -12,6 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bootlane.operators.groups import join_on_groups
+
+#: Rows of a series that one task writes, about.
+TASK_ROWS = 1_000_000
+
+
+def dealt_by_series(rows: DataFrame, series: str) -> DataFrame:
+    """Deal rows to tasks by the column ``series``; the more rows a series has, the more tasks share it."""
+    counts = rows.groupBy(series).agg(F.count(F.lit(1)).alias("_rows"))
+    bucket = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col("_rows") / F.lit(TASK_ROWS)))
+    return join_on_groups(rows, counts, [series]).withColumn("_bucket", bucket).repartition(series, "_bucket").select(rows.columns)
+
 
 def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
@@ -29,7 +41,7 @@ def load_series_tables(spark: SparkSession, rows: DataFrame, folder: str, namesp
     with rows, at most the size of the series catalog.
     """
     ensure_namespace(spark, namespace)
-    rows.select("table_name", "id", "mass").repartition("table_name").write.mode("errorifexists") \
+    dealt_by_series(rows.select("table_name", "id", "mass"), "table_name").write.mode("errorifexists") \
         .partitionBy("table_name").parquet(folder)
     names = [r["table_name"] for r in spark.read.parquet(folder).select("table_name").distinct().collect()]
     for name in sorted(names):
