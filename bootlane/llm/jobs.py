@@ -7,7 +7,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bootlane.llm import bpe, embeddings, lines, mixing, overlap, pseudonyms, quality, search, secrets, sharding
+from bootlane.llm import (
+    bpe, embeddings, language, lines, mixing, overlap, pseudonyms, quality, resampling, search, secrets, sharding,
+)
 from bootlane.sources.tables import read_table as table
 
 #: Key of the pseudonyms in this job. Whoever has data to protect passes one of their own to the operator.
@@ -77,3 +79,18 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 10 vectors with the highest inner product for every hundredth vector."""
     vectors = table(spark, sf_dir, "embeddings")
     return search.top_k(vectors, vectors.where("vec_id % 100 = 0"), 10)
+
+
+def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A weighted draw of 5% of the documents that favours those whose word n-grams resemble the benchmark's."""
+    return resampling.resample(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, by a model of the marked ones; one id in four, by its CRC-32, is kept from training."""
+    docs = table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    language_of = language.language_of(language.language_model(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), language_of("text").alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")
+    )
