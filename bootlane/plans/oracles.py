@@ -254,3 +254,31 @@ SELECT u.dataset_id, u.colony, count(*) AS n, any_value(s.parent_n) AS parent_n,
 FROM usable u JOIN (SELECT dataset_id, count(*) AS parent_n, avg(mass) AS pm FROM usable GROUP BY 1) s
   USING (dataset_id)
 GROUP BY 1, 2"""
+
+# Inferred types: a column has the widest type of its values.
+INFERRED_TYPES_SQL = r"""WITH first_copy AS (
+  SELECT DISTINCT u.file, u.line_no, u.line
+  FROM mass_uploads u JOIN (SELECT file, min(received_at) AS received_at FROM mass_uploads GROUP BY 1) f USING (file, received_at)
+),
+split_lines AS (
+  SELECT file, line_no, string_split(regexp_replace(line, '\r$', ''), ',') AS f FROM first_copy
+),
+bare AS (
+  SELECT file, line_no, len(f) = 2 AS two,
+    regexp_replace(trim(f[1], ' '), '^"(.*)"$', '\1', 's') AS id, regexp_replace(trim(f[2], ' '), '^"(.*)"$', '\1', 's') AS mass
+  FROM split_lines
+),
+levels AS (
+  SELECT *, CASE WHEN id IN ('', 'NA') THEN NULL WHEN regexp_full_match(id, '[+-]?[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL THEN 1
+      WHEN regexp_full_match(id, '[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?') THEN 2 ELSE 3 END AS id_level,
+    CASE WHEN mass IN ('', 'NA') THEN NULL WHEN regexp_full_match(mass, '[+-]?[0-9]+') AND TRY_CAST(mass AS BIGINT) IS NOT NULL THEN 1
+      WHEN regexp_full_match(mass, '[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?') THEN 2 ELSE 3 END AS mass_level
+  FROM bare
+)
+SELECT file, count(*) FILTER (WHERE line_no > 1 AND two) AS rows, count(*) FILTER (WHERE line_no > 1 AND NOT two) AS skipped,
+  ['bigint', 'double', 'string'][max(id_level) FILTER (WHERE line_no > 1 AND two)] AS id_type,
+  ['bigint', 'double', 'string'][max(mass_level) FILTER (WHERE line_no > 1 AND two)] AS mass_type,
+  count(*) FILTER (WHERE line_no > 1 AND two AND mass_level IS NULL) AS missing_mass,
+  CASE WHEN max(mass_level) FILTER (WHERE line_no > 1 AND two) < 3
+    THEN avg(TRY_CAST(mass AS DOUBLE)) FILTER (WHERE line_no > 1 AND two AND mass_level IS NOT NULL) END AS mean_mass
+FROM levels GROUP BY 1"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from bootlane.sources.catalog import dealt_by_series
 from bootlane.sources.csv import load_csv_typed
 from bootlane.sources.masses import WEIGHING_COLUMNS, current_weighings, null_quarantine
 from bootlane.sources.tables import read_table
-from bootlane.sources.versioned import merge_latest
+from bootlane.sources.versioned import list_names, merge_latest, rename_in
 
 SYNTHETIC_SEED = 8248246
 
@@ -70,21 +71,24 @@ def masses_late_arrivals(spark: SparkSession, base: str) -> DataFrame:
 def export_series_csv(current: DataFrame, catalog: DataFrame, folder: str) -> None:
     """Write each series as a CSV folder named after its file, header ``id,mass``.
 
-    One job writes all series, partitioned by file name; an earlier export in
-    the same folder is replaced.
+    One job writes all series, partitioned by file name, and each finished
+    folder then gets the plain name; an earlier export in the same folder is
+    replaced.
     """
     rows = current.join(catalog.select("dataset_id", "file"), "dataset_id").select(
         F.col("obs_id").alias("id"), "mass", "file")
     (dealt_by_series(rows, "file").write.mode("overwrite").partitionBy("file")
      .option("header", True).csv(folder))
+    for written in list_names(current.sparkSession, folder):
+        if written.startswith("file="):
+            rename_in(current.sparkSession, folder, written, unquote(written[len("file="):]))
 
 
 def read_series_csv(spark: SparkSession, folder: str, catalog: DataFrame) -> DataFrame:
     """Read an export back with declared types, as a strict load would; the folder name gives the series."""
-    back = load_csv_typed(spark, folder, "id BIGINT, mass DOUBLE", required=["id", "mass"])
-    back = back.withColumn("file", F.regexp_extract(F.input_file_name(), r"file=([^/]+)/", 1))
-    back = back.withColumn("file", F.expr("url_decode(file)"))
-    return back.join(F.broadcast(catalog.select("dataset_id", "file")), "file").select("dataset_id", "id", "mass")
+    back = load_csv_typed(spark, f"{folder}/*", "id BIGINT, mass DOUBLE", required=["id", "mass"])
+    back = back.withColumn("file", F.url_decode(F.regexp_extract(F.input_file_name(), r"([^/]+)/[^/]+\z", 1)))
+    return back.join(catalog.select("dataset_id", "file"), "file").select("dataset_id", "id", "mass")
 
 
 def masses_export_csv(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:

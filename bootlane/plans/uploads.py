@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from bootlane.operators.bootstrap import bootstrap_ci
 from bootlane.session import work_dir
-from bootlane.sources.catalog import load_series_tables, summarize_series_tables
+from bootlane.sources.catalog import SeriesNamespace, summarize_series_tables
+from bootlane.sources.inference import inferred_columns
 from bootlane.sources.tables import read_table
 from bootlane.sources.uploads import file_summary, lenient_parse, quarantine_all, strict_parse
 from bootlane.plans.weighings import REPLICATES, SEED
@@ -46,15 +47,49 @@ def upload_file_summary(spark: SparkSession, base: str) -> DataFrame:
     return file_summary(uploads, catalog)
 
 
-def series_table_load(spark: SparkSession, base: str, folder: str | None = None,
-                      namespace: str = NAMESPACE) -> DataFrame:
-    """Load each series' good upload rows into its own table in a namespace and summarise the tables."""
-    folder = folder or work_dir(spark, "series_table_load")
+def upload_infer_types(spark: SparkSession, base: str) -> DataFrame:
+    """Inferred column types of every uploaded file, which show the files that do not load as numbers."""
+    return inferred_columns(read_table(spark, base, "mass_uploads"))
+
+
+def series_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Good upload rows with the name of their series' table."""
     uploads, catalog = _inputs(spark, base)
     good, _ = strict_parse(uploads, catalog)
-    rows = good.join(F.broadcast(catalog.select("dataset_id", "table_name")), "dataset_id")
-    names = load_series_tables(spark, rows, folder, namespace)
-    return summarize_series_tables(spark, namespace, names)
+    return good.join(catalog.select("dataset_id", "table_name"), "dataset_id")
+
+
+def series_table_load(spark: SparkSession, base: str, namespace: SeriesNamespace | None = None) -> DataFrame:
+    """Load each series' good upload rows into its own table in a namespace and summarise the tables.
+
+    Tables stay in the ``namespace`` that a caller passes, who drops it when done
+    with them. Without one, the job uses its own and drops it at the end.
+    """
+    own = namespace or SeriesNamespace(spark, NAMESPACE)
+    try:
+        summary = summarize_series_tables(spark, own.name, own.load(series_rows(spark, base)))
+        return _kept(summary, "series_table_load")
+    finally:
+        if namespace is None:
+            own.drop()
+
+
+def namespace_drop(spark: SparkSession, base: str, namespace: SeriesNamespace | None = None) -> DataFrame:
+    """Load the per-series tables, drop their namespace with everything in it, and report the removed tables."""
+    namespace = namespace or SeriesNamespace(spark, NAMESPACE)
+    try:
+        namespace.load(series_rows(spark, base))
+        held = summarize_series_tables(spark, namespace.name, namespace.tables()).select("table_name", "rows")
+        return _kept(held, "namespace_drop")
+    finally:
+        namespace.drop()
+
+
+def _kept(result: DataFrame, name: str) -> DataFrame:
+    """``result`` as written to a folder of its own, so that it outlives the tables it was read from."""
+    folder = work_dir(result.sparkSession, name)
+    result.write.parquet(folder)
+    return result.sparkSession.read.schema(result.schema).parquet(folder)
 
 
 def upload_interval(spark: SparkSession, base: str) -> DataFrame:

@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: Work folders named in this process; no others are ever removed.
+_work_dirs: set[str] = set()
+
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "bootlane") -> SparkSession:
     """A local session with adaptive execution on and the web UI off."""
@@ -50,4 +53,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     The path itself does not exist yet, so a writer can create it.
     """
     root = checkpoint_root(spark)
-    return f"{root}/bootlane-work/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/bootlane-work/{name}-{uuid.uuid4().hex[:12]}"
+    _work_dirs.add(path)
+    return path
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``work_dir`` named in this process, with all that was written there.
+
+    Any other path is an error. A folder that was never written, or is gone, is none.
+    """
+    if path not in _work_dirs:
+        raise ValueError(f"not a work folder of this process: {path}")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

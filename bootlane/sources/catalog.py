@@ -9,10 +9,13 @@ twice gives the same tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bootlane.operators.groups import join_on_groups
+from bootlane.session import remove_work_dir, work_dir
 
 #: Rows of a series that one task writes, about.
 TASK_ROWS = 1_000_000
@@ -65,3 +68,32 @@ def summarize_series_tables(spark: SparkSession, namespace: str, names: list[str
         F.avg("mass").alias("mean_mass"), F.stddev_samp("mass").alias("sd_mass"))
     return out.select("table_name", F.col("rows").cast("long"), F.col("distinct_ids").cast("long"),
                       "mean_mass", "sd_mass")
+
+
+class SeriesNamespace:
+    """A namespace of per-series tables for the time of one job: loaded, read and dropped with its data.
+
+    The namespace gets a name of its own, so dropping it can't take tables that others made.
+    """
+
+    def __init__(self, spark: SparkSession, prefix: str = "series"):
+        self.spark = spark
+        self.name = f"{prefix}_{uuid.uuid4().hex[:12]}"
+        self._folders: list[str] = []
+
+    def load(self, rows: DataFrame) -> list[str]:
+        """Load ``rows`` (``table_name, id, mass``), each series replacing its table; returns the tables' names."""
+        self._folders.append(work_dir(self.spark, "series_tables"))
+        return load_series_tables(self.spark, rows, self._folders[-1], self.name)
+
+    def tables(self) -> list[str]:
+        """Names of the tables that the namespace holds now; none if it does not exist."""
+        if not self.spark.catalog.databaseExists(self.name):
+            return []
+        return sorted(t.name for t in self.spark.catalog.listTables(self.name) if not t.isTemporary)
+
+    def drop(self) -> None:
+        """Drop the namespace, its tables and their stored data. Nothing happens where there is none."""
+        drop_namespace(self.spark, self.name)
+        while self._folders:
+            remove_work_dir(self.spark, self._folders.pop())

@@ -21,25 +21,36 @@ from bootlane.sources.masses import latest_per_key
 _VERSION = re.compile(r"^v(\d{6,})$")
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names in a folder, on the file system to which Spark would write it."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(p))
+def _file_system(spark: SparkSession, path: str):
+    """A Hadoop path and the file system to which Spark would write it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it does not exist."""
+    p, fs = _file_system(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def rename_in(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename an entry of ``folder``; the new name can't lead out of the folder."""
+    if "/" in new or new in ("", ".", ".."):
+        raise ValueError(f"not a name for a file or folder: {new!r}")
+    source, fs = _file_system(spark, f"{folder}/{old}")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source.getParent(), new)
+    if not fs.rename(source, target):
+        raise OSError(f"could not rename {source} to {new}")
 
 
 def _complete(spark: SparkSession, folder: str) -> bool:
-    return "_SUCCESS" in _list_dirs(spark, folder)
+    return "_SUCCESS" in list_names(spark, folder)
 
 
 def versions(spark: SparkSession, table_path: str) -> list[int]:
     """Complete version numbers of the table, ascending."""
     out = []
-    for name in _list_dirs(spark, table_path):
+    for name in list_names(spark, table_path):
         m = _VERSION.match(name)
         if m and _complete(spark, f"{table_path}/{name}"):
             out.append(int(m.group(1)))
@@ -77,7 +88,7 @@ _BATCH = re.compile(r"^batch=(\d{6,})$")
 def batches(spark: SparkSession, table_path: str) -> list[int]:
     """Complete batch numbers of an append-only results table, ascending."""
     out = []
-    for name in _list_dirs(spark, table_path):
+    for name in list_names(spark, table_path):
         m = _BATCH.match(name)
         if m and _complete(spark, f"{table_path}/{name}"):
             out.append(int(m.group(1)))

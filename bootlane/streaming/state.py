@@ -15,7 +15,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bootlane.sources.versioned import _complete, _list_dirs
+from bootlane.sources.versioned import _complete, list_names
 
 _ATTEMPT = re.compile(r"^batch=(\d{12})-([0-9a-f]{12})$")
 
@@ -23,7 +23,7 @@ _ATTEMPT = re.compile(r"^batch=(\d{12})-([0-9a-f]{12})$")
 def complete_attempts(spark: SparkSession, root: str) -> dict[int, str]:
     """Batch id -> folder of its first complete attempt."""
     out: dict[int, str] = {}
-    for name in sorted(_list_dirs(spark, root)):
+    for name in sorted(list_names(spark, root)):
         m = _ATTEMPT.match(name)
         if not m:
             continue

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from bootlane.plans.profiles import export_series_csv
+from bootlane.plans.profiles import export_series_csv, read_series_csv
 from bootlane.sources import catalog
 
 
@@ -30,7 +30,16 @@ def test_many_tasks_write_a_large_series(spark, small_tasks, tmp_path):
         assert spark.table("series_files.large").count() == 2000 and spark.table("series_files.small").count() == 50
     finally:
         catalog.drop_namespace(spark, "series_files")
-    for folder, series in (("csv", "file"), ("tables", "table_name")):
-        files = lambda name: len(list((tmp_path / folder / f"{series}={name}").glob("part-*")))
+    for folder, prefix in (("csv", ""), ("tables", "table_name=")):
+        files = lambda name: len(list((tmp_path / folder / f"{prefix}{name}").glob("part-*")))
         assert files("large") > 3 and files("small") == 1
-    assert spark.read.option("header", True).csv(str(tmp_path / "csv")).select("id").distinct().count() == 2050
+    assert spark.read.option("header", True).csv(str(tmp_path / "csv" / "*")).select("id").distinct().count() == 2050
+
+
+def test_export_folders_bear_file_names(spark, tmp_path):
+    rows = spark.createDataFrame([(1, 7, 4.5), (2, 8, 5.5)], "dataset_id int, obs_id long, mass double")
+    names = spark.createDataFrame([(1, "cats_1.csv"), (2, "old cats 2.csv")], "dataset_id int, file string")
+    for kept in (rows, rows.where("dataset_id = 2")):  # the second export replaces the first
+        export_series_csv(kept, names, str(tmp_path / "csv"))
+        assert sorted(map(tuple, read_series_csv(spark, str(tmp_path / "csv"), names).collect())) == sorted(map(tuple, kept.collect()))
+    assert [f.name for f in (tmp_path / "csv").iterdir() if f.is_dir()] == ["old cats 2.csv"]
