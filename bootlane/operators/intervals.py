@@ -99,6 +99,13 @@ def linear_quantile(arr: Column, size: Column, p) -> Column:
     return F.when(size > F.lit(0), lo_v + frac * (hi_v - lo_v))
 
 
+def vector_bounds(replicates: Column, level: float = 0.95) -> tuple[Column, Column]:
+    """Percentile bounds of an array of replicate statistics; undefined ones are null and left out."""
+    check_level(level)
+    valid = F.array_sort(F.array_compact(replicates))
+    return tuple(linear_quantile(valid, F.size(valid), p) for p in ((1 - level) / 2, (1 + level) / 2))
+
+
 def order_quantile(arr: Column, size: Column, p: float) -> Column:
     """Quantile by the (V + 1) p order-statistic rule, interpolated on the normal scale."""
     v1 = size.cast("double") + F.lit(1.0)

@@ -454,8 +454,30 @@ def np_uniform(a: np.ndarray, c: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def np_poisson_weights(a: np.ndarray, c: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Poisson(1) weights for every (row, replicate), equal to ``poisson_weight`` of the same draw."""
-    return np.searchsorted(_poisson_thresholds(), np_uniform(a, c, b), side="right")
+    """Poisson(1) weights for every (row, replicate), equal to ``poisson_weight`` of the same draw.
+
+    The same mixing as ``np_uniform``, in 32-bit words that wrap around by
+    themselves, compared with whole-number thresholds: many times faster.
+    """
+    from bootlane.functions.draws import MIX, STEP
+    x = a.astype(np.uint32)[:, None] + b.astype(np.uint32)[None, :] * np.uint32(STEP)
+    x ^= x >> np.uint32(16)
+    x *= np.uint32(MIX)
+    x ^= c.astype(np.uint32)[:, None]
+    x ^= x >> np.uint32(16)
+    x *= np.uint32(MIX)
+    x ^= x >> np.uint32(16)
+    weights = np.zeros(x.shape, np.uint8)
+    for threshold in _word_thresholds():
+        weights += x >= threshold
+    return weights
+
+
+def _word_thresholds() -> list[np.uint32]:
+    """The least 32-bit words whose uniform draw reaches each cumulative probability; words beyond 32 bits are none."""
+    from bootlane.functions.draws import TWO32
+    words = np.ceil(_poisson_thresholds() * TWO32 - 0.5)
+    return [np.uint32(w) for w in words if w < TWO32]
 
 
 def poisson_sums_vectorised(rows: DataFrame, by: Sequence[str], replicates: int, partitions: int | None = None,
@@ -531,7 +553,7 @@ def poisson_sums_vectorised(rows: DataFrame, by: Sequence[str], replicates: int,
                     part = sel[lo:lo + rows_per_chunk]
                     w = np_poisson_weights(a[part], c[part], reps)
                     dp = d[part]
-                    w_sum += w.sum(axis=0)
+                    w_sum += w.sum(axis=0, dtype=np.int64)
                     wf = w.astype(np.float64)
                     s1 += dp @ wf
                     s2 += (dp * dp) @ wf

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bootlane.operators.bootstrap import bootstrap_ci
-from bootlane.session import work_dir
+from bootlane.session import work_dir, written
 from bootlane.sources.catalog import SeriesNamespace, summarize_series_tables
 from bootlane.sources.inference import inferred_columns
 from bootlane.sources.tables import read_table
@@ -68,7 +68,7 @@ def series_table_load(spark: SparkSession, base: str, namespace: SeriesNamespace
     own = namespace or SeriesNamespace(spark, NAMESPACE)
     try:
         summary = summarize_series_tables(spark, own.name, own.load(series_rows(spark, base)))
-        return _kept(summary, "series_table_load")
+        return written(summary, "series_table_load")
     finally:
         if namespace is None:
             own.drop()
@@ -80,18 +80,11 @@ def namespace_drop(spark: SparkSession, base: str, namespace: SeriesNamespace |
     try:
         namespace.load(series_rows(spark, base))
         held = summarize_series_tables(spark, namespace.name, namespace.tables()).select("table_name", "rows")
-        return _kept(held, "namespace_drop")
+        return written(held, "namespace_drop")
     finally:
         namespace.drop()
 
 
-def _kept(result: DataFrame, name: str) -> DataFrame:
-    """``result`` as written to a folder of its own, so that it outlives the tables it was read from."""
-    folder = work_dir(result.sparkSession, name)
-    result.write.parquet(folder)
-    return result.sparkSession.read.schema(result.schema).parquet(folder)
-
-
 def upload_interval(spark: SparkSession, base: str) -> DataFrame:
     """Per series, the mean of strictly parsed upload masses with a Poisson percentile interval."""
     uploads, catalog = _inputs(spark, base)

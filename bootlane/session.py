@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Work folders named in this process; no others are ever removed.
 _work_dirs: set[str] = set()
@@ -67,3 +67,10 @@ def remove_work_dir(spark: SparkSession, path: str) -> None:
         raise ValueError(f"not a work folder of this process: {path}")
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as written to a work folder of its own: computed once, and kept when executors or its sources go."""
+    folder = work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
