@@ -2,32 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bootlane.operators.groups import as_list
+from bootlane.functions.draws import key_string
+from bootlane.operators.groups import as_list, clean_measure, join_on_groups, sample_stats
 from bootlane.operators.intervals import (
     BOOTSTRAP_METHODS,
     CLASSIC_METHODS,
-    bootstrap_endpoints,
+    SUMMARY_COLUMNS,
     centred_moments,
     check_level,
     check_replicates,
     classic_endpoints,
+    group_summary,
     replicate_moments,
     summarize_replicates,
+    summary_endpoints,
 )
-from bootlane.operators.resample import (
-    DEFAULT_BLOCK_ROWS,
-    assign_blocks,
-    block_totals,
-    poisson_sums,
-    poisson_sums_vectorised,
-    prepare,
-    pure_sums,
-)
+from bootlane.operators.resample import DEFAULT_BLOCK_ROWS, assign_blocks, block_totals, prepare, pure_sums
+from bootlane.operators.vectors import Totals, poisson_totals
 
 KINDS = ("poisson", "pure")
 
@@ -39,19 +36,19 @@ def check_methods(methods: Sequence[str]) -> None:
 
 
 class Replicates:
-    """One resampling of one DataFrame: the replicate table and the group statistics.
+    """One resampling of one DataFrame: its replicates, and the intervals made from them.
 
     Build it once and ask for several interval methods or levels; they all
-    read the same replicates.  ``engine`` picks how Poisson weights are
-    summed: ``vectorised`` (Arrow batches, NumPy matrix products) or
-    ``columns`` (Spark column expressions in one codegen stage); both give
-    the same weights.
+    read the same replicates. Poisson replicates come as vectors, one row per
+    group, from a single pass that moves no rows; classic ones from hash blocks.
+
+    ``stats`` has each group's size, mean, SD and extremes, ``sums`` its sums in
+    every replicate about its mean, and ``moments`` what they say about each.
     """
 
     def __init__(self, df: DataFrame, value: str | Column, key: Sequence[str], by: Sequence[str] = (),
                  kind: str = "poisson", replicates: int = 1000, seed: int = 42,
-                 partitions: int | None = None, block_rows: int = DEFAULT_BLOCK_ROWS,
-                 colocate_groups: bool = False, engine: str = "vectorised"):
+                 block_rows: int = DEFAULT_BLOCK_ROWS):
         if kind not in KINDS:
             raise ValueError(f"unknown resampling kind {kind!r}; use 'poisson' or 'pure'")
         check_replicates(replicates)
@@ -59,38 +56,59 @@ class Replicates:
         self.kind = kind
         self.replicates = int(replicates)
         self.seed = int(seed)
-        self.rows, self.stats = prepare(df, value, as_list(key), self.by, self.seed)
+        self._df, self._value = df, value
         if kind == "poisson":
-            fan_out = poisson_sums_vectorised if engine == "vectorised" else poisson_sums
-            self.sums = fan_out(self.rows, self.by, self.replicates, partitions, colocate_groups)
+            self._rows = clean_measure(df.withColumn("_key", key_string(as_list(key))), value, self.by, keep=["_key"])
+            self.stats = sample_stats(self._rows, self.by)
         else:
-            blocked = assign_blocks(self.rows, self.stats, self.by, block_rows)
+            rows, self.stats = prepare(df, value, as_list(key), self.by, self.seed)
+            blocked = assign_blocks(rows, self.stats, self.by, block_rows)
             totals = block_totals(blocked, self.by, self.replicates, self.seed)
             self.sums = pure_sums(blocked, totals, self.by, self.seed)
-        self.moments = replicate_moments(self.sums, self.stats, self.by, kind)
-        self._summary = None
 
-    @property
+    def _vectors(self, finish: Callable[[Totals], tuple], columns: str) -> DataFrame:
+        return poisson_totals(self._rows, ["_x"], ["_key"], self.by, [(0, 0)], self.replicates, self.seed,
+                              finish=finish, columns=columns)
+
+    @cached_property
+    def sums(self) -> DataFrame:
+        """``*by, b, W, S1, S2``: each replicate's size, and its sums of x - m and of its square."""
+
+        def about_mean(totals: Totals) -> tuple:
+            w, s1, s2 = totals.at(totals.mean()[:1]).sums[:, 1:]
+            return ([(b, round(x), y, z) for b, (x, y, z) in enumerate(zip(w, s1, s2), 1)],)
+
+        found = self._vectors(about_mean, "parts array<struct<b: long, W: long, S1: double, S2: double>>")
+        return found.select(*self.by, F.inline("parts"))
+
+    @cached_property
+    def moments(self) -> DataFrame:
+        return replicate_moments(self.sums, self.stats, self.by, self.kind)
+
+    @cached_property
     def summary(self) -> DataFrame:
-        if self._summary is None:
-            self._summary = summarize_replicates(self.moments, self.by)
-        return self._summary
+        """One row per group with ``SUMMARY_COLUMNS``."""
+        if self.kind == "poisson":
+            found = self._vectors(group_summary, SUMMARY_COLUMNS)
+            if self.by:
+                return found
+            # A whole table has a row even if it is empty.
+            return found.agg(*(F.first(c).alias(c) for c in found.columns)).withColumn("n", F.coalesce("n", F.lit(0)))
+        constant = (F.col("n") >= 2) & (F.col("xmin") == F.col("xmax"))
+        return join_on_groups(self.stats, summarize_replicates(self.moments, self.by), self.by, "left").withColumn("_constant", constant)
 
     def intervals(self, methods: Sequence[str] = ("percentile",), level: float = 0.95,
                   quantile_rule: str = "linear", min_spread: float | None = None) -> DataFrame:
         """``*by, method, n, estimate, lo, hi, valid_replicates, flat`` per group and method."""
         check_methods(methods)
-        check_level(level)
-        accel = centred_moments(self.rows, self.by) if "bca" in methods else None
-        return bootstrap_endpoints(self.summary, self.stats, self.by, list(methods), level,
-                                   quantile_rule, min_spread, accel)
+        accel = centred_moments(self._df, self._value, self.by) if "bca" in methods else None
+        return summary_endpoints(self.summary, self.by, list(methods), level, quantile_rule, min_spread, accel)
 
 
 def bootstrap_ci(df: DataFrame, value: str | Column, key: Sequence[str] | str, by: Sequence[str] | str = (),
                  kind: str = "poisson", method: str | Sequence[str] = "percentile", replicates: int = 1000,
                  level: float = 0.95, seed: int = 42, quantile_rule: str = "linear",
-                 min_spread: float | None = None, sigma: Column | float | None = None,
-                 partitions: int | None = None) -> DataFrame:
+                 min_spread: float | None = None, sigma: Column | float | None = None) -> DataFrame:
     """Confidence intervals for the mean of ``value`` in every group of ``df``.
 
     ``key`` names columns that identify a row uniquely; draws are a pure
@@ -116,11 +134,10 @@ def bootstrap_ci(df: DataFrame, value: str | Column, key: Sequence[str] | str, b
     classic = [mth for mth in methods if mth in CLASSIC_METHODS]
     parts = []
     if boot:
-        reps = Replicates(df, value, key_cols, by_cols, kind, replicates, seed, partitions)
+        reps = Replicates(df, value, key_cols, by_cols, kind, replicates, seed)
         parts.append(reps.intervals(boot, level, quantile_rule, min_spread))
         stats = reps.stats
     else:
-        from bootlane.operators.groups import clean_measure, sample_stats
         stats = sample_stats(clean_measure(df, value, by_cols), by_cols)
     if classic:
         cl = classic_endpoints(stats, by_cols, classic, level, sigma)

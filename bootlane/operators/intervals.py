@@ -17,15 +17,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bootlane.functions.distributions import norm_cdf, norm_ppf, norm_ppf_pair, py_norm_ppf, t_quantile
-from bootlane.operators.groups import as_list, join_on_groups
+from bootlane.operators.groups import as_list, clean_measure, join_on_groups
+from bootlane.operators.vectors import Totals
 
 BOOTSTRAP_METHODS = ("percentile", "basic", "student", "bca")
 CLASSIC_METHODS = ("z", "t", "1.96")
 ALL_METHODS = ("basic", "percentile", "student", "bca", "z", "t", "1.96")
+SUMMARY_COLUMNS = ("n long, m double, s double, _constant boolean, _mb array<double>, _tb array<double>, _below long, "
+                   "mb_min double, mb_max double, _V int, _Vt int")
 # Relative size below which a replicate variance counts as zero (rounding noise).
 ZERO_VARIANCE = 1e-12
 
@@ -131,12 +135,36 @@ def _quantile(rule: str):
     raise ValueError(f"unknown quantile rule {rule!r}; use 'linear' or 'order'")
 
 
-def centred_moments(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: sums of d^2 and d^3 over the centred rows, for the BCa acceleration."""
+def centred_moments(df: DataFrame, value: str | Column, by: Sequence[str]) -> DataFrame:
+    """Per group: sums of the squares and cubes of x - m, for the BCa acceleration.
+
+    They come from Spark's variance and skewness, which merge centred moments of parts of a group.
+    """
     by = as_list(by)
-    aggs = [F.sum(F.col("_d") * F.col("_d")).alias("_sd2"),
-            F.sum(F.col("_d") * F.col("_d") * F.col("_d")).alias("_sd3")]
-    return rows.groupBy(*by).agg(*aggs) if by else rows.agg(*aggs)
+    spread = F.var_pop("_x") * F.count("_x")
+    cubes = F.when(spread > 0, F.skewness("_x") * F.pow(spread, 1.5) / F.sqrt(F.count("_x"))).otherwise(0.0)
+    clean = clean_measure(df, value, by)
+    aggs = [spread.alias("_sd2"), cubes.alias("_sd3")]
+    return clean.groupBy(*by).agg(*aggs) if by else clean.agg(*aggs)
+
+
+def group_summary(totals: Totals) -> tuple:
+    """What intervals need of a group's replicates: a value for each of ``SUMMARY_COLUMNS``.
+
+    Replicate means and pivots are as in ``replicate_moments``.
+    """
+    m = totals.mean()[0]
+    w, s1, s2 = totals.at(np.array([m])).sums
+    n = round(w[0])
+    constant = not totals.sums[2, 0] > 0
+    sd = np.sqrt(max(0.0, s2[0] - s1[0] ** 2 / n) / (n - 1)) if n > 1 else None
+    drawn = w[1:] > 0
+    w, mean, raw = w[1:][drawn], s1[1:][drawn] / w[1:][drawn], s2[1:][drawn] / w[1:][drawn]
+    var = raw - mean * mean
+    spread = var > ZERO_VARIANCE * raw
+    means, pivots = np.sort(m + mean), np.sort(mean[spread] / np.sqrt(var[spread]))
+    ends = (means[0], means[-1]) if len(means) else (None, None)
+    return n, m, sd, n > 1 and constant, means, pivots, int(np.count_nonzero(means < m)), *ends, len(means), len(pivots)
 
 
 def bca_levels(j: DataFrame, p_lo: float, p_hi: float) -> DataFrame:
@@ -168,18 +196,28 @@ def bootstrap_endpoints(summary: DataFrame, stats: DataFrame, by: Sequence[str],
     * BCa has null endpoints when every replicate mean lies on one side of m.
     """
     by = as_list(by)
+    j = join_on_groups(stats, summary, by, how="left")
+    j = j.withColumn("_constant", (F.col("n") >= F.lit(2)) & (F.col("xmin") == F.col("xmax")))
+    return summary_endpoints(j, by, methods, level, quantile_rule, min_spread, accel)
+
+
+def summary_endpoints(summary: DataFrame, by: Sequence[str], methods: Sequence[str], level: float = 0.95,
+                      quantile_rule: str = "linear", min_spread: float | None = None,
+                      accel: DataFrame | None = None) -> DataFrame:
+    """``bootstrap_endpoints`` of groups whose summary (``SUMMARY_COLUMNS``) holds their statistics too."""
+    by = as_list(by)
     check_level(level)
     q = _quantile(quantile_rule)
     alpha = 1.0 - float(level)
     p_lo, p_hi = alpha / 2.0, 1.0 - alpha / 2.0
-    j = join_on_groups(stats, summary, by, how="left")
+    j = summary
     if accel is not None:
         j = join_on_groups(j, accel, by, how="left")
     if "bca" in methods and accel is not None:
         j = bca_levels(j, p_lo, p_hi)
     m, s, n = F.col("m"), F.col("s"), F.col("n")
     mb, V, tb, Vt = F.col("_mb"), F.col("_V"), F.col("_tb"), F.col("_Vt")
-    constant = (n >= F.lit(2)) & (F.col("xmin") == F.col("xmax"))
+    constant = F.col("_constant")
     single = n < F.lit(2)
     if min_spread is not None:
         flat = F.when(single, F.lit(None).cast("boolean")).otherwise(
@@ -209,15 +247,13 @@ def bootstrap_endpoints(summary: DataFrame, stats: DataFrame, by: Sequence[str],
             spread_flat = F.coalesce(F.col("mb_max") - F.col("mb_min"), F.lit(0.0)) < F.lit(float(min_spread))
             lo = F.when(spread_flat & ~constant, F.col("mb_min")).otherwise(lo)
             hi = F.when(spread_flat & ~constant, F.col("mb_max")).otherwise(hi)
-        lo = F.when(single, F.lit(None).cast("double")).when(constant, F.col("xmin")).otherwise(lo)
-        hi = F.when(single, F.lit(None).cast("double")).when(constant, F.col("xmin")).otherwise(hi)
+        lo = F.when(single, F.lit(None).cast("double")).when(constant, m).otherwise(lo)
+        hi = F.when(single, F.lit(None).cast("double")).when(constant, m).otherwise(hi)
         rows.append(F.struct(
             F.lit(method).alias("method"), lo.cast("double").alias("lo"), hi.cast("double").alias("hi"),
             F.coalesce(valid, F.lit(0)).cast("int").alias("valid_replicates"),
         ))
-    # A constant group's mean is its value; avoid the rounding of sum / n.
-    estimate = F.when(constant, F.col("xmin")).otherwise(m)
-    out = j.select(*by, "n", estimate.alias("estimate"), flat.alias("flat"),
+    out = j.select(*by, "n", m.alias("estimate"), flat.alias("flat"),
                    F.explode(F.array(*rows)).alias("_r"))
     return out.select(*by, F.col("_r.method").alias("method"), "n", "estimate",
                       F.col("_r.lo").alias("lo"), F.col("_r.hi").alias("hi"),
