@@ -15,6 +15,10 @@ rows.
   later row can still count for it.  Days that are still open when the job
   stops are computed for the result but not stored as emitted, so a job that
   resumes with new rows goes on counting them.
+* ``ci_stream_windowed`` does so for windows of four weeks of load time, one
+  from every Monday. A row lies in four windows; it is stored once, under its
+  week, and a window reads its own four weeks. As rows arrive in load order, a
+  window is complete, and appended, once the stream has reached its end.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from pyspark.sql import functions as F
 from bootlane.operators.bootstrap import bootstrap_ci
 from bootlane.plans.weighings import REPLICATES, SEED
 from bootlane.session import work_dir
-from bootlane.sources.masses import WEIGHING_COLUMNS
+from bootlane.sources.masses import WEIGHING_COLUMNS, latest_per_key, usable
 from bootlane.sources.tables import table_path
 from bootlane.sources.versioned import merge_latest, read_latest
 from bootlane.streaming.state import read_batches, write_batch
@@ -35,6 +39,10 @@ WEIGHING_SCHEMA = ("obs_id BIGINT, dataset_id INT, cat_name STRING, colony STRIN
                    "measured_at TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ")
 COUNTED_SCHEMA = "obs_id BIGINT, dataset_id INT, day DATE, mass DOUBLE, counted BOOLEAN"
 MARK_SCHEMA = "max_loaded TIMESTAMP_NTZ"
+WINDOW_WEEKS = 4
+WINDOW_ROWS_SCHEMA = f"{WEIGHING_SCHEMA}, week DATE"
+REACHED_SCHEMA = "number BIGINT, reached TIMESTAMP_NTZ"
+WINDOWED_SCHEMA = "dataset_id INT, window_start DATE, n BIGINT, estimate DOUBLE, lo DOUBLE, hi DOUBLE"
 DAILY_SCHEMA = "dataset_id INT, day DATE, n BIGINT, estimate DOUBLE, lo DOUBLE, hi DOUBLE"
 
 
@@ -117,3 +125,46 @@ def ci_stream_daily(spark: SparkSession, base: str, folder: str | None = None) -
 
     run_to_end(weighing_stream(spark, base), handle, checkpoint)
     return read_batches(spark, out_root, DAILY_SCHEMA).unionByName(daily_intervals(pending(spark)))
+
+
+def windowed_intervals(rows: DataFrame, after=None, until=None) -> DataFrame:
+    """Poisson percentile interval per series and window, over windows that end after ``after`` and not after ``until``.
+
+    Of an observation's versions in a window, the latest counts.
+    """
+    end = F.to_timestamp_ntz(F.date_add("window_start", 7 * WINDOW_WEEKS))
+    if after is not None:  # weeks whose windows have all ended are not read
+        rows = rows.where(F.to_timestamp_ntz(F.date_add("week", 7 * WINDOW_WEEKS)) > F.lit(after))
+    weeks_back = F.explode(F.sequence(F.lit(0), F.lit(WINDOW_WEEKS - 1)))
+    placed = rows.withColumn("_back", weeks_back).withColumn("window_start", F.expr("date_sub(week, 7 * _back)")).drop("_back", "week")
+    if after is not None:
+        placed = placed.where(end > F.lit(after))
+    if until is not None:
+        placed = placed.where(end <= F.lit(until))
+    current = usable(latest_per_key(placed, ["window_start", "obs_id"], ["loaded_at"]))
+    ci = bootstrap_ci(current, "mass", ["obs_id"], ["dataset_id", "window_start"], replicates=REPLICATES, seed=SEED)
+    return ci.select("dataset_id", "window_start", F.col("n").cast("long"), "estimate", "lo", "hi")
+
+
+def ci_stream_windowed(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Mean mass per series with its interval over sliding windows of load time, from weighings as they stream in."""
+    folder = folder or work_dir(spark, "ci_stream_windowed")
+    rows_root, reached_root, out_root = f"{folder}/rows", f"{folder}/reached", f"{folder}/emitted"
+
+    def reached(session: SparkSession, before: int | None = None):
+        marks = read_batches(session, reached_root, REACHED_SCHEMA)
+        return (marks if before is None else marks.where(F.col("number") < before)).agg(F.max("reached")).first()[0]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        rows = batch.select(*WEIGHING_COLUMNS, F.trunc(F.to_date("loaded_at"), "week").alias("week"))
+        write_batch(rows, rows_root, batch_id, "week")
+        write_batch(batch.agg(F.lit(batch_id).cast("long").alias("number"), F.max("loaded_at").alias("reached")), reached_root, batch_id)
+        until = reached(session, batch_id + 1)
+        if until is not None:
+            held = read_batches(session, rows_root, WINDOW_ROWS_SCHEMA)
+            write_batch(windowed_intervals(held, reached(session, batch_id), until), out_root, batch_id)
+
+    run_to_end(weighing_stream(spark, base), handle, f"{folder}/checkpoint")
+    still_open = windowed_intervals(read_batches(spark, rows_root, WINDOW_ROWS_SCHEMA), reached(spark))
+    return read_batches(spark, out_root, WINDOWED_SCHEMA).unionByName(still_open)

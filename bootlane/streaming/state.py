@@ -37,17 +37,18 @@ def has_batch(spark: SparkSession, root: str, batch_id: int) -> bool:
     return batch_id in complete_attempts(spark, root)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one batch's rows unless a complete attempt for the batch exists."""
+def write_batch(df: DataFrame, root: str, batch_id: int, *partition: str) -> None:
+    """Write one batch's rows, in folders by ``partition``, unless a complete attempt for the batch exists."""
     spark = df.sparkSession
     if has_batch(spark, root, batch_id):
         return
-    df.write.mode("errorifexists").parquet(f"{root}/batch={batch_id:012d}-{uuid.uuid4().hex[:12]}")
+    df.write.mode("errorifexists").partitionBy(*partition).parquet(f"{root}/batch={batch_id:012d}-{uuid.uuid4().hex[:12]}")
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All complete batches (one attempt each), or an empty frame of ``schema``."""
     folders = [f for _, f in sorted(complete_attempts(spark, root).items())]
+    empty = spark.createDataFrame([], schema)
     if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
+        return empty
+    return spark.read.option("basePath", root).schema(schema).parquet(*folders).select(empty.columns)
