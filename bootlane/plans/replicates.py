@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from bootlane.operators.bootstrap import Replicates
 from bootlane.operators.groups import as_list, join_on_groups
 from bootlane.operators.index import dense_index as dense_index_op
-from bootlane.operators.intervals import linear_quantile
-from bootlane.operators.quantiles import DIRECT_VALUES, exact_quantiles
+from bootlane.operators.intervals import vector_bounds
+from bootlane.operators.quantiles import bootstrap_quantiles
 from bootlane.operators.resample import (
     assign_blocks,
     block_totals,
@@ -32,7 +32,6 @@ from bootlane.operators.resample import (
     pure_frequencies,
 )
 from bootlane.plans.weighings import REPLICATES, SEED, SERIES, weighings
-from bootlane.session import checkpoint_root
 from bootlane.sources.masses import current_weighings
 from bootlane.sources.tables import read_table
 
@@ -132,8 +131,8 @@ class QuantileStatistic:
     """The p-quantile (linear rule) as a bootstrap statistic.
 
     Called as ``statistic(x, freq)`` it is the aggregate Column
-    ``percentile(x, p, freq)``; ``bootstrap_statistic`` instead computes it by
-    rank buckets (``exact_quantiles``), so no task holds a whole replicate.
+    ``percentile(x, p, freq)``; ``bootstrap_statistic`` instead draws the ranks
+    that resampled quantiles have, and looks those up.
     """
 
     def __init__(self, p: float):
@@ -143,76 +142,33 @@ class QuantileStatistic:
         return F.percentile(x, self.p, freq)
 
 
-def _statistic_per_group(df: DataFrame, by: list[str], statistic, freq: str | None, name: str,
-                         ranked: bool | None = None) -> DataFrame:
-    """``*by, name``: the statistic of ``_x`` (each row counted ``freq`` times) per group.
-
-    A ``QuantileStatistic`` is ranked by buckets when ``ranked`` is true, taken
-    by Spark's percentile when false, and chosen per group when None.
-    """
-    if isinstance(statistic, QuantileStatistic) and ranked is not False:
-        q = exact_quantiles(df, "_x", by, [statistic.p], weight=freq, split_small=ranked is None)
-        return q.select(*by, F.col("q").alias(name))
-    col = statistic(F.col("_x"), F.col(freq) if freq else F.lit(1)).alias(name)
-    return df.groupBy(*by).agg(col) if by else df.agg(col)
-
-
-def _groups_where(df: DataFrame, stats: DataFrame, by: list[str], keep: Column) -> DataFrame:
-    """Rows of ``df`` whose group's statistics satisfy ``keep`` (a semi join on the group keys)."""
-    keys = by or ["_all"]
-    chosen = stats.filter(keep).select(*by) if by else stats.filter(keep).select(F.lit(0).alias("_all"))
-    left = df if by else df.withColumn("_all", F.lit(0))
-    return join_on_groups(left, chosen, keys, "left_semi").drop("_all")
-
-
 def bootstrap_statistic(df: DataFrame, value: str, key: list[str], by: list[str],
                         statistic: Callable[[Column, Column], Column], replicates: int = 1000,
                         level: float = 0.95, seed: int = SEED) -> DataFrame:
     """Percentile interval of a caller-supplied statistic over classic resamples.
 
     ``statistic(x, freq)`` must return an aggregate Column of the values ``x``
-    repeated ``freq`` times, such as ``F.percentile(x, 0.5, freq)``, or be a
-    ``QuantileStatistic``.  Each replicate is held as (value, frequency)
-    pairs, so a row drawn k times is one row with frequency k.  Returns
-    ``*by, n, estimate, lo, hi``.
+    repeated ``freq`` times, such as ``F.stddev``'s weighted form. Each replicate
+    is then held as (value, frequency) pairs, so the work grows with rows times
+    replicates. A ``QuantileStatistic`` needs no resample, and its work grows with
+    the rows alone. Returns ``*by, n, estimate, lo, hi``.
     """
     by = as_list(by)
-    blocked, totals, stats = classic_setup(df, value, key, by, replicates, seed)
-    large = F.col("n") > F.lit(DIRECT_VALUES)
-    # A bounded check (at most one row comes back), like a size check before a broadcast.
-    if isinstance(statistic, QuantileStatistic) and stats.filter(large).limit(1).count() > 0:
-        # A replicate of a group of n rows has at most n distinct values: small
-        # groups take Spark's percentile (a bounded buffer), large ones are
-        # ranked by buckets.  The split is made before resampling, so each
-        # group's draws are made once.  The large groups' frequency rows are
-        # checkpointed in the shared checkpoint folder, as the ranking reads
-        # them several times.
-        checkpoint_root(df.sparkSession)
-        small_freq = pure_frequencies(_groups_where(blocked, stats, by, ~large),
-                                      _groups_where(totals, stats, by, ~large), by, seed)
-        large_freq = pure_frequencies(_groups_where(blocked, stats, by, large),
-                                      _groups_where(totals, stats, by, large), by, seed).checkpoint(eager=True)
-        few = _statistic_per_group(small_freq, by + ["b"], statistic, "_freq", "_stat", ranked=False)
-        many = _statistic_per_group(large_freq, by + ["b"], statistic, "_freq", "_stat", ranked=True)
-        per_rep = few.unionByName(many)
-    elif isinstance(statistic, QuantileStatistic):
-        freq = pure_frequencies(blocked, totals, by, seed)
-        per_rep = _statistic_per_group(freq, by + ["b"], statistic, "_freq", "_stat", ranked=False)
+    if isinstance(statistic, QuantileStatistic):
+        found = bootstrap_quantiles(df, value, by, statistic.p, replicates, seed)
     else:
-        freq = pure_frequencies(blocked, totals, by, seed)
-        per_rep = _statistic_per_group(freq, by + ["b"], statistic, "_freq", "_stat")
-    summary = per_rep.groupBy(*by).agg(F.sort_array(F.collect_list("_stat")).alias("_arr")) \
-        .withColumn("_V", F.size("_arr"))
-    rows, _ = prepare(df, value, key, by, seed)
-    est = _statistic_per_group(rows, by, statistic, None, "estimate")
-    alpha = 1.0 - level
-    j = join_on_groups(join_on_groups(stats.select(*by, "n"), est, by), summary, by, "left")
-    single = F.col("n") < F.lit(2)
-    return j.select(
-        *by, F.col("n").cast("long"), F.col("estimate").cast("double"),
-        F.when(~single, linear_quantile(F.col("_arr"), F.col("_V"), alpha / 2.0)).alias("lo"),
-        F.when(~single, linear_quantile(F.col("_arr"), F.col("_V"), 1.0 - alpha / 2.0)).alias("hi"),
-    )
+        blocked, totals, stats = classic_setup(df, value, key, by, replicates, seed)
+        resampled = pure_frequencies(blocked, totals, by, seed).select(*by, F.col("b").cast("int").alias("_b"), "_x", "_freq")
+        sample = prepare(df, value, key, by, seed)[0].select(*by, F.lit(0).alias("_b"), "_x", F.lit(1).cast("long").alias("_freq"))
+        per_replicate = resampled.unionByName(sample).groupBy(*by, "_b").agg(statistic(F.col("_x"), F.col("_freq")).alias("q"))
+        found = join_on_groups(per_replicate, stats.select(*by, "n"), by)
+    summary = found.groupBy(*by).agg(
+        F.first("n").alias("n"), F.max(F.when(F.col("_b") == 0, F.col("q"))).alias("estimate"),
+        F.collect_list(F.when(F.col("_b") > 0, F.col("q"))).alias("replicates"))
+    lo, hi = vector_bounds(F.col("replicates"), level)
+    several = F.col("n") > 1
+    return summary.select(
+        *by, F.col("n").cast("long"), F.col("estimate").cast("double"), F.when(several, lo).alias("lo"), F.when(several, hi).alias("hi"))
 
 
 # The median with linear interpolation between the two middle values.

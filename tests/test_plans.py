@@ -44,7 +44,7 @@ def test_exact_quantiles_have_no_single_partition_step(spark):
     from bootlane.operators.quantiles import exact_quantiles
 
     df = spark.range(5000).selectExpr("id % 3 AS g", "CAST(id AS DOUBLE) AS v")
-    text = _plan(exact_quantiles(df, "v", ["g"], [0.25, 0.5], bucket_rows=100))
+    text = _plan(exact_quantiles(df, "v", ["g"], [0.25, 0.5]))
     assert "SinglePartition" not in text
 
 

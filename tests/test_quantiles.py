@@ -1,14 +1,16 @@
-"""Exact bucketed quantiles against Spark's single-buffer ``percentile``."""
+"""Exact quantiles by rank against Spark's single-buffer ``percentile``."""
 
 from __future__ import annotations
 
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bootlane.operators.quantiles import exact_quantiles, quantile_columns
+from bootlane.operators.quantiles import exact_quantiles, quantile_columns, resampled_ranks, values_at_ranks
+from bootlane.plans.replicates import bootstrap_statistic, ci_custom_statistic, median_statistic
 
 PROBS = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 0.975, 1.0]
 
@@ -31,6 +33,20 @@ def table(spark):
     return spark.createDataFrame(_rows(), "id long, g string, v double, w int")
 
 
+@pytest.fixture
+def small_slices(spark):
+    """Cut sorts into a given number of slices, however small they are."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+
+    def cut(slices: int) -> None:
+        spark.conf.set("spark.sql.shuffle.partitions", slices)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    yield cut
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def _expected(table, weighted: bool):
     args = (F.col("v"), F.array(*[F.lit(p) for p in PROBS])) + ((F.col("w"),) if weighted else ())
     src = table.filter(F.col("v").isNotNull() & ~F.isnan("v"))
@@ -48,10 +64,10 @@ def _got(df, size=len(PROBS)):
 
 
 @pytest.mark.parametrize("weighted", [False, True])
-@pytest.mark.parametrize("bucket_rows", [1, 7, 100000])
-def test_matches_single_buffer_percentile(spark, table, weighted, bucket_rows):
-    got = _got(exact_quantiles(table, "v", ["g"], PROBS, "w" if weighted else None, bucket_rows=bucket_rows,
-                               direct_values=bucket_rows))
+@pytest.mark.parametrize("slices", [1, 7, 60])
+def test_matches_single_buffer_percentile(spark, small_slices, table, weighted, slices):
+    small_slices(slices)
+    got = _got(exact_quantiles(table, "v", ["g"], PROBS, "w" if weighted else None))
     want = _expected(table, weighted)
     assert set(got) == set(want)
     for g, qs in want.items():
@@ -60,8 +76,8 @@ def test_matches_single_buffer_percentile(spark, table, weighted, bucket_rows):
 
 
 def test_without_groups_and_named_columns(spark, table):
-    one = quantile_columns(table, "v", [], {"q1": 0.25, "median": 0.5}, bucket_rows=5).collect()[0]
-    ranked = exact_quantiles(table, "v", [], [0.25, 0.5], bucket_rows=5, direct_values=5).collect()
+    one = quantile_columns(table, "v", [], {"q1": 0.25, "median": 0.5}).collect()[0]
+    ranked = exact_quantiles(table, "v", [], [0.25, 0.5]).collect()
     by_pi = {r["_pi"]: r["q"] for r in ranked}
     assert math.isclose(by_pi[0], one["q1"], rel_tol=1e-12) and math.isclose(by_pi[1], one["median"], rel_tol=1e-12)
     want = table.filter(~F.isnan("v")).agg(F.percentile("v", F.array(F.lit(0.25), F.lit(0.5))).alias("q")) \
@@ -82,15 +98,37 @@ def test_rejects_bad_probability(spark, table):
         exact_quantiles(table, "v", ["g"], [1.5])
 
 
-@pytest.mark.parametrize("by", [[], ["g"]])
-@pytest.mark.parametrize("ranked_above", [50000, 50])
-def test_bootstrap_median_paths_agree(spark, monkeypatch, by, ranked_above):
-    import bootlane.plans.replicates as reps
+def test_an_outlier_leaves_slices_even(spark, small_slices):
+    small_slices(8)
+    df = spark.range(20_000).select((F.when(F.col("id") == 7, 1e300).otherwise(F.col("id") / 1e6)).alias("v"))
+    found = values_at_ranks(df, "v", [], lambda sizes: sizes.select(F.lit(10_000).cast("long").alias("_r")))
+    assert found.first()._x == 10_001 / 1e6
+    slices = df.orderBy("v").groupBy(F.spark_partition_id()).count().collect()
+    assert len(slices) == 8 and max(r["count"] for r in slices) < 2 * 20_000 / 8
+
 
-    df = spark.createDataFrame([(i, float((i * 37) % 101) / 7.0, i % 3) for i in range(1, 700)],
+@pytest.mark.parametrize("n, p", [(1, 0.5), (2, 0.5), (7, 0.5), (10, 0.5), (9, 0.1), (6, 1.0), (6, 0.0)])
+def test_ranks_of_resampled_quantiles(n, p):
+    """Drawn ranks are spread as the ranks in real resamples are."""
+    rng, h = np.random.default_rng(4), p * (n - 1)
+    drawn = resampled_ranks(n, p, 40_000, rng)
+    real = np.sort(rng.integers(0, n, (40_000, n)), axis=1)[:, [int(np.floor(h)), int(np.ceil(h))]].T
+    cell = lambda ranks: np.bincount(ranks[0] * n + ranks[1], minlength=n * n) / 40_000
+    assert np.abs(cell(drawn) - cell(real)).max() < 0.015
+
+
+@pytest.mark.parametrize("by", [[], ["g"]])
+def test_bootstrap_median_agrees_with_real_resamples(spark, by):
+    df = spark.createDataFrame([(i, float((i * 37) % 101) / 7.0, i % 3) for i in range(1, 700)] + [(0, 5.0, None)],
                                "id long, v double, g long")
-    column = sorted(reps.bootstrap_statistic(df, "v", ["id"], by, lambda x, f: F.percentile(x, 0.5, f),
-                                             200, 0.9, 5).collect())
-    monkeypatch.setattr(reps, "DIRECT_VALUES", ranked_above)
-    ranked = sorted(reps.bootstrap_statistic(df, "v", ["id"], by, reps.median_statistic, 200, 0.9, 5).collect())
-    assert ranked == column
+    real = {r[0]: r for r in bootstrap_statistic(df, "v", ["id"], by, lambda x, f: F.percentile(x, 0.5, f), 400, 0.9, 5).collect()}
+    ranked = {r[0]: r for r in bootstrap_statistic(df, "v", ["id"], by, median_statistic, 400, 0.9, 5).collect()}
+    assert set(real) == set(ranked) and len(real) == (4 if by else 1)
+    for k, r in ranked.items():
+        assert (r.n, r.estimate) == (real[k].n, real[k].estimate)
+        assert (r.lo, r.hi) == (None, None) if r.n == 1 else abs(r.lo - real[k].lo) < 0.5 and abs(r.hi - real[k].hi) < 0.5
+
+
+def test_bootstrap_median_draws_no_resamples(spark, small):
+    plan = ci_custom_statistic(spark, small)._jdf.queryExecution().toString()
+    assert "InPandas" not in plan and "InArrow" not in plan
