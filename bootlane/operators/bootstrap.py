@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ class Replicates:
             self.stats = sample_stats(self._rows, self.by)
         else:
             rows, self.stats = prepare(df, value, as_list(key), self.by, self.seed)
-            blocked = assign_blocks(rows, self.stats, self.by, block_rows)
+            blocked = assign_blocks(rows, self.by, block_rows)
             totals = block_totals(blocked, self.by, self.replicates, self.seed)
             self.sums = pure_sums(blocked, totals, self.by, self.seed)
 
@@ -105,6 +106,28 @@ class Replicates:
         return summary_endpoints(self.summary, self.by, list(methods), level, quantile_rule, min_spread, accel)
 
 
+def trial_summaries(df: DataFrame, value: str, key: Sequence[str] | str, by: Sequence[str] | str, replicates: int, seed: int,
+                    trials: int = 1, numbers: Callable[[tuple], np.ndarray] | None = None) -> DataFrame:
+    """``SUMMARY_COLUMNS`` of repeated Poisson bootstraps: one row per group and ``slot``, counted from 0.
+
+    Each slot takes the next ``replicates`` replicate numbers: those from 1 on for
+    ``trials`` slots, or the ones that ``numbers`` names for a group. Equal numbers
+    give equal weights, so a trial's numbers decide its result, whatever else is drawn.
+    """
+
+    def each_slot(totals: Totals) -> tuple:
+        sample = totals.sums[:, :1]
+        parts = np.split(totals.sums[:, 1:], totals.sums.shape[1] // replicates, axis=1)
+        return ([(slot, *group_summary(Totals(totals.origin, totals.pairs, np.hstack([sample, part]))))
+                 for slot, part in enumerate(parts)],)
+
+    by = as_list(by)
+    fields = SUMMARY_COLUMNS.replace(" ", ": ").replace(",: ", ", ")
+    found = poisson_totals(df, [value], as_list(key), by, [(0, 0)], trials * replicates, seed, numbers=numbers,
+                           finish=each_slot, columns=f"slots array<struct<slot: int, {fields}>>")
+    return found.select(*by, F.inline("slots"))
+
+
 def bootstrap_ci(df: DataFrame, value: str | Column, key: Sequence[str] | str, by: Sequence[str] | str = (),
                  kind: str = "poisson", method: str | Sequence[str] = "percentile", replicates: int = 1000,
                  level: float = 0.95, seed: int = 42, quantile_rule: str = "linear",

@@ -17,7 +17,7 @@ codegen stage and are never stored or shuffled.
 Classic resampling draws exactly n rows with replacement per replicate.  It
 is done exactly, without a join of n x B draws to the data: rows are split
 into hash blocks of bounded size, each replicate's n draws are first split
-between the blocks by a multinomial draw on the block sizes, and each block
+between the blocks by a tree of binomial draws, and each block
 then draws its share uniformly among its own rows.  Blocks are processed in
 parallel, with NumPy inside each task.
 """
@@ -28,7 +28,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,7 +36,6 @@ from bootlane.functions.draws import key_string, poisson_weight, row_hash_column
 from bootlane.operators.groups import clean_measure, join_on_groups, sample_stats
 
 DEFAULT_BLOCK_ROWS = 5000
-MAX_BLOCKS_PER_GROUP = 10000
 
 
 def fanout_partitions(spark: SparkSession, partitions: int | None = None) -> int:
@@ -150,21 +149,10 @@ def _group_hash(by: Sequence[str]):
     return F.xxhash64(key_string(list(by)))
 
 
-def assign_blocks(rows: DataFrame, stats: DataFrame, by: Sequence[str], block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Attach ``_blk`` (a hash block within the group) and ``_gh`` (a group hash)."""
-    by = list(by)
-    sizes = stats.select(
-        *by,
-        F.greatest(
-            F.lit(1).cast("long"),
-            F.least(F.lit(MAX_BLOCKS_PER_GROUP).cast("long"),
-                    F.ceil(F.col("n") / F.lit(float(block_rows))).cast("long")),
-        ).alias("_nblk"),
-    )
-    out = join_on_groups(rows, sizes, by)
-    return (out.withColumn("_blk", F.pmod(F.col("_a"), F.col("_nblk")))
-            .withColumn("_gh", _group_hash(by))
-            .drop("_nblk"))
+def assign_blocks(rows: DataFrame, by: Sequence[str], block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Attach ``_blk`` (one of ``_blocks`` hash blocks of about ``block_rows`` rows in the group) and ``_gh`` (a group hash)."""
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(float(block_rows))))
+    return rows.withColumn("_blocks", blocks).withColumn("_blk", F.pmod("_a", "_blocks")).withColumn("_gh", _group_hash(by))
 
 
 def _seed_words(*values: int) -> list[int]:
@@ -175,61 +163,46 @@ def _seed_words(*values: int) -> list[int]:
     return words
 
 
-def block_totals(blocked: DataFrame, by: Sequence[str], replicates: int, seed: int,
-                 max_counts_per_call: int = 2_000_000) -> DataFrame:
-    """Draws per (group, block, replicate): each replicate's n draws split by block size.
+def block_totals(blocked: DataFrame, by: Sequence[str], replicates: int, seed: int) -> DataFrame:
+    """Draws per (group, block, replicate): ``*by, _blk, b, _draws``.
 
-    For each group and replicate the counts follow Multinomial(n, size_k / n),
-    which is exactly how n uniform draws over the group's rows fall into its
-    blocks.  A group's replicates are split into as few chunks as keep one
-    call below ``max_counts_per_call`` counts (blocks x replicates), so a
-    group of a few blocks is one call and a huge group never holds more than
-    that bound in one task.
+    For each group and replicate they follow Multinomial(n, size_k / n), which
+    is how n uniform draws over the group's rows fall into its blocks. A
+    binary tree over the blocks splits them: each node passes on a binomial
+    share of its draws to its left half. A node's random numbers depend on the
+    seed and the node alone, so every block walks down its own path from the root
+    and finds the same counts as its neighbours. No task sees more than one block
+    at a time, however many a group has.
     """
     by = list(by)
-    B = int(replicates)
-    sizes = blocked.groupBy(*by, "_gh", "_blk").agg(F.count(F.lit(1)).alias("_size"))
-    blocks = F.count(F.lit(1)).over(Window.partitionBy(*by, "_gh"))
-    sizes = sizes.withColumn("_nblocks", blocks)
-    # A group of one block takes all n draws of every replicate there.
-    single = sizes.filter(F.col("_nblocks") == 1).select(
-        *by, F.col("_blk").cast("long").alias("_blk"),
-        F.explode(F.sequence(F.lit(1).cast("long"), F.lit(B).cast("long"))).alias("b"),
-        F.col("_size").cast("long").alias("_draws"))
-    sizes = sizes.filter(F.col("_nblocks") > 1).withColumn("_nchunks", F.least(F.lit(B).cast("long"), F.ceil(
-        F.col("_nblocks") * F.lit(B) / F.lit(float(max_counts_per_call))).cast("long")))
-    work = sizes.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nchunks") - F.lit(1))))
-    schema = T.StructType(
-        [f for f in work.schema.fields if f.name in by]
-        + [T.StructField("_blk", T.LongType()), T.StructField("b", T.LongType()), T.StructField("_draws", T.LongType())]
-    )
-    group_cols = by + ["_gh", "_chunk"]
-
-    def split(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_blk", kind="stable")
-        chunk = int(pdf["_chunk"].iloc[0])
-        n_chunks = int(pdf["_nchunks"].iloc[0])
-        gh = int(pdf["_gh"].iloc[0])
-        per = -(-B // n_chunks)
-        first = chunk * per + 1
-        last = min(B, first + per - 1)
-        reps = np.arange(first, last + 1, dtype=np.int64)
-        sizes_ = pdf["_size"].to_numpy(dtype=np.int64)
-        n = int(sizes_.sum())
-        rng = np.random.default_rng(_seed_words(seed, gh, chunk, n_chunks, 1))
-        counts = rng.multinomial(n, sizes_ / n, size=len(reps))
-        k = len(sizes_)
-        out = {c: np.repeat(pdf[c].iloc[0], len(reps) * k) for c in by}
-        out["_blk"] = np.tile(pdf["_blk"].to_numpy(dtype=np.int64), len(reps))
-        out["b"] = np.repeat(reps, k)
-        out["_draws"] = counts.reshape(-1).astype(np.int64)
-        frame = pd.DataFrame(out)
-        for c in by:
-            frame[c] = frame[c].astype(pdf[c].dtype) if len(frame) else frame[c]
-        return frame
-
-    multi = work.groupBy(*group_cols).applyInPandas(split, schema=schema)
-    return single.unionByName(multi)
+    block = [*by, "_gh", "_blk"]
+    sizes = blocked.groupBy(*block).agg(F.count(F.lit(1)).alias("_size"), F.first("_blocks").alias("_blocks"))
+    # Level j joins blocks that agree in all but their last j bits; the root is the last level with two halves.
+    levels = F.when(F.col("_blocks") > 1, F.sequence(F.lit(1), F.length(F.bin(F.col("_blocks") - 1))))
+    sizes = sizes.withColumn("_level", F.explode_outer(levels))
+    node = [*by, "_gh", "_level", "_node"]
+    leaves = sizes.withColumn("_node", F.expr("shiftright(_blk, _level)")).withColumn("_right", F.expr("shiftright(_blk, _level - 1) & 1"))
+    nodes = leaves.where("_level IS NOT NULL").groupBy(*node).agg(
+        F.sum("_size").alias("_all"), F.sum(F.when(F.col("_right") == 0, F.col("_size")).otherwise(0)).alias("_left"))
+    step = F.struct("_level", "_node", "_right", "_all", "_left")
+    paths = join_on_groups(leaves, nodes, node, "left").groupBy(*block).agg(
+        F.first("_size").alias("_size"), F.sort_array(F.collect_list(F.when(F.col("_level").isNotNull(), step)), asc=False).alias("_path"))
+
+    @F.arrow_udf("array<long>")
+    def draws(groups, sizes, paths):
+        import pyarrow as pa
+        out = []
+        for group, size, path in zip(groups.to_pylist(), sizes.to_pylist(), paths.to_pylist()):
+            counts = np.full(replicates, path[0]["_all"] if path else size)
+            for at in path:
+                rng = np.random.default_rng(_seed_words(seed, group, at["_level"], at["_node"], 1))
+                left = rng.binomial(counts, at["_left"] / at["_all"])
+                counts = counts - left if at["_right"] else left
+            out.append(counts)
+        return pa.array(out, pa.list_(pa.int64()))
+
+    found = paths.select(*by, "_blk", F.posexplode(draws("_gh", "_size", "_path")).alias("b", "_draws"))
+    return found.withColumn("b", (F.col("b") + 1).cast("long"))
 
 
 def _block_draws(pdf_rows: pd.DataFrame, pdf_tot: pd.DataFrame, seed: int):
@@ -371,7 +344,7 @@ def classic_setup(df: DataFrame, value, key: Sequence[str], by: Sequence[str], r
                   block_rows: int = DEFAULT_BLOCK_ROWS) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Rows in hash blocks, the per-block totals of each replicate, and group stats."""
     rows, stats = prepare(df, value, key, by, seed)
-    blocked = assign_blocks(rows, stats, by, block_rows)
+    blocked = assign_blocks(rows, by, block_rows)
     totals = block_totals(blocked, by, replicates, seed)
     return blocked, totals, stats
 

@@ -12,12 +12,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bootlane.operators.groups import clean_measure, join_on_groups, sample_stats
-from bootlane.operators.intervals import (
-    SUMMARY_COLUMNS, group_summary, replicate_moments, summarize_replicates, summary_endpoints,
-)
+from bootlane.operators.bootstrap import trial_summaries
+from bootlane.operators.groups import join_on_groups
+from bootlane.operators.intervals import replicate_moments, summarize_replicates, summary_endpoints
 from bootlane.operators.resample import classic_setup, pure_sums
-from bootlane.operators.vectors import Totals, poisson_totals
 from bootlane.plans.trials import runs
 from bootlane.plans.weighings import REPLICATES, SEED, SERIES, weighings
 from bootlane.session import work_dir
@@ -61,17 +59,8 @@ def poisson_trials(rows: DataFrame, todo: DataFrame) -> DataFrame:
         numbers.setdefault(r.dataset_id, []).append(np.arange(first + 1, first + REPLICATES + 1))
     wanted = {series: np.concatenate(parts) for series, parts in numbers.items()}
 
-    def each_slot(totals: Totals) -> tuple:
-        sample = totals.sums[:, :1]
-        parts = np.split(totals.sums[:, 1:], totals.sums.shape[1] // REPLICATES, axis=1)
-        return ([(slot, *group_summary(Totals(totals.origin, totals.pairs, np.hstack([sample, part]))))
-                 for slot, part in enumerate(parts)],)
-
-    fields = ", ".join(f"{name}: {kind}" for name, kind in (c.split() for c in SUMMARY_COLUMNS.split(", ")))
-    found = poisson_totals(
-        join_on_groups(rows, todo.select("dataset_id").distinct(), SERIES, "left_semi"), ["mass"], ["obs_id"], SERIES, [(0, 0)],
-        numbers=lambda key: wanted[key[0]], seed=SEED, finish=each_slot, columns=f"slots array<struct<slot: int, {fields}>>")
-    return found.select("dataset_id", F.inline("slots"))
+    series = join_on_groups(rows, todo.select("dataset_id").distinct(), SERIES, "left_semi")
+    return trial_summaries(series, "mass", "obs_id", SERIES, REPLICATES, SEED, numbers=lambda key: wanted[key[0]])
 
 
 def pure_trials(rows: DataFrame, todo: DataFrame, seed: int) -> DataFrame:

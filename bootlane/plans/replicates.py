@@ -22,8 +22,6 @@ from bootlane.operators.index import dense_index as dense_index_op
 from bootlane.operators.intervals import vector_bounds
 from bootlane.operators.quantiles import bootstrap_quantiles
 from bootlane.operators.resample import (
-    assign_blocks,
-    block_totals,
     classic_setup,
     poisson_weights,
     prepare,

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bootlane.operators.bootstrap import Replicates, bootstrap_ci
+from bootlane.operators.bootstrap import Replicates, bootstrap_ci, trial_summaries
 from bootlane.operators.contrasts import subgroup_differences
-from bootlane.operators.intervals import classic_endpoints
+from bootlane.operators.intervals import classic_endpoints, summary_endpoints
 from bootlane.operators.groups import clean_measure, join_on_groups, sample_stats
 from bootlane.sources.masses import current_weighings, usable
 from bootlane.sources.tables import read_table
@@ -159,21 +159,10 @@ def ci_method_panel(spark: SparkSession, base: str) -> DataFrame:
 def ci_repeated_trials(spark: SparkSession, base: str, trials: int = 20) -> DataFrame:
     """A series' Poisson percentile interval repeated in 20 independent trials.
 
-    All trials run in one job: replicate numbers 1 .. trials x B are drawn
-    once and trial t takes replicates (t - 1) B + 1 .. t B, so trials use
-    independent draws and share one fan-out.
+    All trials run in one job: trial t takes the replicates (t - 1) B + 1 .. t B
+    of one pass, so trials use independent draws.
     """
-    from bootlane.operators.intervals import bootstrap_endpoints, replicate_moments, summarize_replicates
-    from bootlane.operators.resample import poisson_sums_vectorised, prepare
-
-    rows, stats = prepare(weighings(spark, base), "mass", ["obs_id"], SERIES, SEED)
-    sums = poisson_sums_vectorised(rows, SERIES, REPLICATES * trials)
-    trial = (F.floor((F.col("b") - F.lit(1)) / F.lit(REPLICATES)) + F.lit(1)).cast("int")
-    moments = replicate_moments(sums, stats, SERIES, "poisson").withColumn("trial", trial)
-    by = SERIES + ["trial"]
-    summary = summarize_replicates(moments, by)
-    trial_axis = spark.range(1, trials + 1).select(F.col("id").cast("int").alias("trial"))
-    stats_t = stats.crossJoin(F.broadcast(trial_axis))
-    ci = bootstrap_endpoints(summary, stats_t, by, ["percentile"], 0.95)
-    return ci.select("dataset_id", "trial", F.col("n").cast("long"), F.col("estimate").cast("double"),
+    found = trial_summaries(weighings(spark, base), "mass", "obs_id", SERIES, REPLICATES, SEED, trials)
+    ci = summary_endpoints(found, SERIES + ["slot"], ["percentile"], 0.95)
+    return ci.select("dataset_id", (F.col("slot") + 1).alias("trial"), F.col("n").cast("long"), F.col("estimate").cast("double"),
                      F.col("lo").cast("double"), F.col("hi").cast("double"))

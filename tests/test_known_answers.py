@@ -98,3 +98,26 @@ def test_bca_acceleration_of_the_example():
     d3 = sum((v - m) ** 3 for v in X)
     assert d3 / (6 * d2 ** 1.5) == pytest.approx(0.063391190, abs=1e-9)
     assert math.isclose(math.sqrt(d2 / 4), math.sqrt(19))
+
+
+@pytest.mark.parametrize("block_rows, blocks", [(1000, 1), (40, 8), (1, None)])
+def test_blocks_share_all_draws(spark, block_rows, blocks):
+    """Every replicate's draws add up to n, and a block's share follows its size, however many blocks there are."""
+    from bootlane.operators.resample import classic_setup
+
+    rows = spark.range(300).selectExpr("id", "IF(id < 299, NULL, 1) AS g", "id AS v")
+    blocked, totals, _ = classic_setup(rows, "v", ["id"], ["g"], 400, 3, block_rows)
+    sizes = {(r.g, r._blk): r["count"] for r in blocked.groupBy("g", "_blk").count().collect()}
+    got = totals.collect()
+    assert len(got) == 400 * len(sizes) and (blocks is None or len(sizes) == blocks + 1)
+    drawn, shares = {}, {}
+    for r in got:
+        drawn[r.g, r.b] = drawn.get((r.g, r.b), 0) + r._draws
+        shares.setdefault((r.g, r._blk), []).append(r._draws)
+    assert all(n == (299 if g is None else 1) for (g, _), n in drawn.items()) and len(drawn) == 800
+    for block, counts in shares.items():
+        n = 299 if block[0] is None else 1
+        p = sizes[block] / n
+        assert abs(sum(counts) / 400 - n * p) <= 5 * (n * p * (1 - p) / 400) ** 0.5
+        variance = sum((c - n * p) ** 2 for c in counts) / 400
+        assert p == 1 or abs(variance - n * p * (1 - p)) <= 0.6 * n * p * (1 - p)
