@@ -41,6 +41,9 @@ TILE_DRAWS = 100_000
 NOISE = 1e-12
 
 Key = tuple
+#: What tasks send: rows with their hash words, sign and values; or totals, with their origin as the values.
+PART = "_a long, _c long, _sign double, _v array<double>, _t array<double>"
+TOTALS = "origin array<double>, sums array<double>"
 
 
 @dataclass
@@ -138,15 +141,7 @@ def poisson_totals(
         *(F.col(v).cast("double").alias(f"_v{i}") for i, v in enumerate(values)),
     )
     groups = T.StructType([base.schema[name] for name in by])
-    part_schema = T._parse_datatype_string("_a long, _c long, _sign double, _v array<double>, _t array<double>")
-    sent = T.StructType(groups.fields + part_schema.fields)
-    out = T.StructType(groups.fields + T._parse_datatype_string(columns or "origin array<double>, sums array<double>").fields)
-    width = 1 + k + len(pairs)
-    finish = finish or (lambda t: (t.origin, t.sums.reshape(-1)))
-
-    def table(found: list[tuple], schema: T.StructType) -> pa.RecordBatch:
-        fields = to_arrow_schema(schema)
-        return pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(zip(*found), fields)], schema=fields)
+    sent = T.StructType(groups.fields + T._parse_datatype_string(PART).fields)
 
     def total(key: Key, held: list[tuple[np.ndarray, ...]]) -> Totals:
         a, c, signs, v = (np.concatenate(x) for x in zip(*held))
@@ -159,13 +154,13 @@ def poisson_totals(
 
         def send_totals():
             for key, t in totals.items():
-                yield table([(*key, None, None, None, t.origin, t.sums.reshape(-1))], sent)
+                yield _table([(*key, None, None, None, t.origin, t.sums.reshape(-1))], sent)
             totals.clear()
 
         def send_rows():
             for key, parts in held.items():
                 a, c, signs, v = (np.concatenate(x) for x in zip(*parts))
-                yield table([(*key, *row, None) for row in zip(a, c, signs, v)], sent)
+                yield _table([(*key, *row, None) for row in zip(a, c, signs, v)], sent)
             held.clear()
             count.clear()
 
@@ -187,6 +182,21 @@ def poisson_totals(
         yield from send_totals()
         yield from send_rows()
 
+    return _merged(base.mapInArrow(fold, sent), by, k, pairs, total, finish, columns)
+
+
+def _table(rows: list[tuple], schema: T.StructType) -> pa.RecordBatch:
+    fields = to_arrow_schema(schema)
+    return pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(zip(*rows), fields)], schema=fields)
+
+
+def _merged(parts: DataFrame, by: list[str], k: int, pairs: tuple, total: Callable[[Key, list], Totals] | None,
+            finish: Callable[[Totals], tuple] | None, columns: str) -> DataFrame:
+    """One row per group from parts: totals, or rows that ``total`` sums up. A task holds one group at a time."""
+    out = T.StructType([parts.schema[name] for name in by] + T._parse_datatype_string(columns or TOTALS).fields)
+    width = 1 + k + len(pairs)
+    finish = finish or (lambda t: (t.origin, t.sums.reshape(-1)))
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, totals, held, done = None, None, [], []
 
@@ -202,7 +212,7 @@ def poisson_totals(
                         done.append(result())
                     current, totals, held = key, None, []
                 if len(done) >= 64:
-                    yield table(done, out)
+                    yield _table(done, out)
                     done = []
                 plain = at[~vectors[at]]
                 if len(plain):
@@ -216,13 +226,23 @@ def poisson_totals(
         if current is not None:
             done.append(result())
         if done:
-            yield table(done, out)
+            yield _table(done, out)
 
-    parts = base.mapInArrow(fold, sent)
-    placed = parts.repartition(fanout_partitions(rows.sparkSession), *by).sortWithinPartitions(*by) if by else parts.coalesce(1)
+    placed = parts.repartition(fanout_partitions(parts.sparkSession), *by).sortWithinPartitions(*by) if by else parts.coalesce(1)
     return placed.mapInArrow(merge, out)
 
 
+def merge_totals(parts: DataFrame, by: Sequence[str], values: int, pairs: Sequence[tuple[int, int]] = (),
+                 finish: Callable[[Totals], tuple] | None = None, columns: str = "") -> DataFrame:
+    """Add up the totals of smaller groups (``origin, sums``) to those of larger ones, named by ``by``.
+
+    ``values`` and ``pairs`` are the number of values and the pairs that they were made with.
+    """
+    empty = [F.lit(None).cast(t).alias(c) for c, t in (("_a", "long"), ("_c", "long"), ("_sign", "double"))]
+    parts = parts.select(*by, *empty, F.col("origin").alias("_v"), F.col("sums").alias("_t"))
+    return _merged(parts, as_list(by), values, tuple(pairs), None, finish, columns)
+
+
 def poisson_statistic(
     rows: DataFrame, statistic: Callable[[Totals], np.ndarray], values: Sequence[str], key: Sequence[str], by: Sequence[str] = (), **how,
 ) -> DataFrame:
