@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bootlane.llm.common import components, stored
@@ -19,11 +19,13 @@ from bootlane.llm.unions import Unions
 #: Documents whose trees are built together, and members of a large cluster that all of its blocks get.
 BLOCK_ROWS, PIVOTS = 256, 8
 #: Entries after which the cache of word hashes starts afresh.
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 200_000
 #: Ratio of a size class's bounds; sets of one class are cut alike.
 CLASS_RATIO = 1.5
 #: Signatures after which a task merges those that it has read.
 PIECE_MARKS = 2_000_000
+#: Bits of the filter that picks the texts of candidates.
+FILTER_BITS = 1 << 21
 #: Bits of a shingle's hash that choose the counter of its frequency: the counters' number is fixed.
 COUNTER_BITS = 20
 
@@ -170,7 +172,10 @@ def merged_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def mark_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links ``a, b`` between neighbours of the same mark in sorted rows ``mark, a, b``, and the links among the rows."""
+    """Links ``a, b`` from the ids of each mark to its smallest one, in rows ``mark, a, b`` sorted so, and the links among the rows.
+
+    Ids that share many marks mostly get the same link each time, which is then kept once.
+    """
     last = None
     for batch in batches:
         if not batch.num_rows:
@@ -179,15 +184,39 @@ def mark_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, a = (batch.filter(batch.column("b").is_null()).column(c).to_numpy() for c in ("mark", "a"))
         if last is not None:
             marks, a = np.r_[last[0], marks], np.r_[last[1], a]
-        if len(marks):
-            last = marks[-1:], a[-1:]
-        same = np.flatnonzero((marks[1:] == marks[:-1]) & (a[1:] != a[:-1]))
+        if not len(marks):
+            yield done.select(["a", "b"])
+            continue
+        starts = np.flatnonzero(np.r_[True, marks[1:] != marks[:-1]])
+        smallest = np.repeat(a[starts], np.diff(np.r_[starts, len(marks)]))
+        last = marks[-1:], smallest[-1:]
+        differ = np.flatnonzero(a != smallest)
         yield pa.RecordBatch.from_arrays(
-            [pa.concat_arrays([done.column("a"), pa.array(a[same + 1])]), pa.concat_arrays([done.column("b"), pa.array(a[same])])],
+            [pa.concat_arrays([done.column("a"), pa.array(a[differ])]), pa.concat_arrays([done.column("b"), pa.array(smallest[differ])])],
             ["a", "b"],
         )
 
 
+def bit_mask(place: Column) -> Column:
+    """A 64-bit number with the one bit set that stands for ``place``."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+
+
+def only_candidates(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose ``id`` may be among ``ids``: all that are, and a few others.
+
+    A bitmap of fixed size tells, so what the following join moves depends on
+    the candidates and not on the size of their table.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    words = ids.select((place / 64).cast("int").alias("word"), bit_mask(place).alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    held = np.zeros(FILTER_BITS // 64, np.int64)
+    for word, bits in words.collect():  # as many rows as the bitmap has words, at most
+        held[word] = bits
+    bitmap = F.split(F.lit(",".join(map(str, held.tolist()))), ",").cast("array<bigint>")
+    return rows.where(F.get(bitmap, (place / 64).cast("int")).bitwiseAND(bit_mask(place)) != 0)
+
+
 def linked_sets(sets: list[np.ndarray], least: Fraction) -> list[int]:
     """For each set the smallest position of a set that it is linked with, directly or not.
 
@@ -280,11 +309,16 @@ def similar_groups(
     own = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = stored(own.select("id", describe("text").alias("d")).select("id", "d.*"), "shingle-sets")
     kinds = stored(sets.where("n > 0").groupBy("n", "h1", "h2").agg(F.min("id").alias("first")), "kinds")
+
+    def texts_of(ids: DataFrame) -> DataFrame:
+        """``ids`` with their texts. The join is the same at every size; no other text is moved."""
+        return only_candidates(own, ids).join(ids.hint("merge"), "id")
+
     def gathered(marked: DataFrame, name: str) -> DataFrame:
         """Clusters of ids joined by shared ``marks``."""
         marks = marked.select("id", "marks").mapInArrow(merged_marks, "mark long, a long, b long")
-        edges = marks.repartition("mark").sortWithinPartitions("mark").mapInArrow(mark_links, "a long, b long")
-        return components(edges, name)
+        edges = marks.repartition("mark").sortWithinPartitions("mark", "a").mapInArrow(mark_links, "a long, b long")
+        return components(edges.distinct(), name)
 
     # Of equal sets only the first is verified.
     clusters = gathered(sets.where("n > 0"), "clusters").join(kinds.select(F.col("first").alias("id")), "id", "left_semi")
@@ -293,7 +327,8 @@ def similar_groups(
     crowded = clusters.where(F.col("size") > BLOCK_ROWS).select("id")
     if crowded.limit(1).count():
         # Passages that many documents share chain unlike ones together; rare shingles tell these apart.
-        crowded = stored(own.join(crowded, "id").select("id", hashes("text").alias("own")), "crowded")
+        crowded = stored(crowded, "crowded-ids")
+        crowded = stored(texts_of(crowded).select("id", hashes("text").alias("own")), "crowded")
         counts = docs.sparkSession.sparkContext.broadcast(frequencies(crowded))
 
         @F.arrow_udf("array<bigint>")
@@ -317,7 +352,7 @@ def similar_groups(
         """Links among the ids of each ``cluster`` and ``block``; several of these share a task."""
         tasks = max(1, dealt.count() // BLOCK_ROWS)
         task = F.pmod(F.xxhash64("cluster", "block"), F.lit(tasks)).alias("task")
-        return stored(own.join(dealt.select("id", task), "id").groupBy("task").applyInPandas(verify, "a long, b long"), name)
+        return stored(texts_of(dealt.select("id", task)).groupBy("task").applyInPandas(verify, "a long, b long"), name)
 
     numbered = clusters.join(
         stored(clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")), "cluster-sizes"), "component"
