@@ -25,7 +25,10 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[Meb]|30|6[fF])[A-Za-z0-9+/_-]{16,}={0,2}(?:\.[A-Za-z0-9_-]+){0,2}")
 #: How encoded JSON objects, DER sequences and OpenSSH keys start; they can stand within a longer run, such as a path.
 HEAD = re.compile(r"ey[JA]|ew[ok0]|MI|M[A-H].CAQ|b3BlbnNzaC")
-TOKEN = re.compile(r"[A-Za-z0-9_-]+={0,2}(?:\.[A-Za-z0-9_-]+){2}")
+#: What an OpenSSH key starts with: its format's name and a zero byte.
+OPENSSH = "b3BlbnNzaC1rZXktdjEA"
+#: The first part of a signed token, and the two others.
+TOKEN = re.compile(r"[A-Za-z0-9_-]+(={0,2}(?:\.[A-Za-z0-9_-]+){2})?")
 RUN = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 #: The body between the lines that frame a private key. Its line breaks may be escaped, as in JSON.
 FRAMED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]++|\\++[nr])++)-----END [A-Z ]*PRIVATE KEY-----")
@@ -132,14 +135,21 @@ def der_end(text: str, start: int) -> int | None:
 
 
 def spans_from_heads(text: str) -> Iterator[tuple[str, int, int]]:
-    """Keys and signed tokens by how they start, wherever that is."""
+    """Keys and signed tokens by how they start, wherever that is.
+
+    Heads of one run share its end, so a long run is read once and not again from each of them.
+    """
+    run_end, token_end = 0, None
     for m in HEAD.finditer(text):
         start = m.start()
         if m[0][0] == "e":
-            if (run := TOKEN.match(text, start)) and is_signed_token(run[0]):
-                yield "jwt", *run.span()
+            if start >= run_end:
+                found = TOKEN.match(text, start)
+                run_end, token_end = (found.start(1), found.end()) if found[1] else (found.end(), None)
+            if token_end and is_signed_token(text[start:token_end]):
+                yield "jwt", start, token_end
         elif m[0][0] == "b":
-            if (run := RUN.match(text, start)) and structure(run[0]) == "openssh":
+            if text.startswith(OPENSSH, start) and (run := RUN.match(text, start)) and structure(run[0]) == "openssh":
                 yield "openssh", *run.span()
         elif (end := der_end(text, start)) and is_der_key(decoded(text[start:end]) or b""):
             padding = -(end - start) % 4

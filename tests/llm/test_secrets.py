@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import base64
 import json
 
@@ -55,3 +56,11 @@ def test_framed_key_with_plain_and_escaped_breaks(body):
 
 def test_other_structures_are_no_keys():
     assert found(f"{DIGEST} x/{DIGEST} x/{PLAIN[:-40]} a/{TOKEN[3:]}") == set()
+
+
+def test_long_runs_are_read_once():
+    """A run full of heads takes time in proportion to its length (it took minutes when each was followed to the end)."""
+    start = time.process_time()
+    for head in ("eyJ", "b3BlbnNzaC"):
+        assert secret_spans(head * 200_000) == []
+    assert time.process_time() - start < 20
