@@ -77,3 +77,10 @@ def test_national_phone_numbers_and_spelled_dates(spark):
     assert rows[len(phones + dates):-2] == [(f"on {x}, then", 0) for x in others]
     day, month, year = map(int, rows[-2][0].split("/"))
     assert day <= 12 and month <= 12 and rows[-1] == (f"{day}.{month}.{year}", 1)
+
+
+def test_address_with_very_many_parts(spark):
+    """A made-up address of 50,000 domain parts is one address, not the end of the session."""
+    text = "write to a@b" + ".b" * 50_000 + " or c@d.org"
+    found = pseudonymise(spark.createDataFrame([(1, text)], "doc_id long, text string"), "key").first()
+    assert found.n_replaced == 2 and "c@d.org" not in found.text
