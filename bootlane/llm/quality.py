@@ -142,7 +142,8 @@ def quality_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS,
         labels.where(F.col("quality").isNotNull() & F.col(id_col).isNotNull()).where(~held_out(F.col(id_col)))
         .select(F.col(id_col).alias("of"), "quality").orderBy(F.xxhash64("of"), "of").limit(most)
     )
-    rows = docs.join(F.broadcast(sample), F.col(id_col) == F.col("of")).select("of", F.col("text"), "quality").toPandas()
+    texts = docs.select(F.col(id_col).alias("id"), "text")
+    rows = texts.join(F.broadcast(sample), F.col("id") == F.col("of")).select("of", "text", "quality").toPandas()
     rows = rows.sort_values("of")
     return fit(rows["text"].fillna("").tolist(), rows["quality"].to_numpy(float))
 
