@@ -7,11 +7,13 @@ import gc
 import os
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +32,14 @@ WORD_START = re.compile(rf"(?=\x20[^{SPACE}])")
 #: Signs that often follow a word and are then a match of their own.
 MARKS = ".,;:!?*#$%&|)\""
 #: Cached words, and steps of the transducer, after which either starts afresh.
-CACHE_ENTRIES = 250_000
-STEPS = 300_000
+CACHE_ENTRIES = 150_000
+STEPS = 600_000
 #: Characters of the longest word that is cached.
 CACHED_LENGTH = 64
 #: Bytes after which an encoding looks for a border that no token under way crosses, to emit what it has.
 WINDOW = 4096
+#: Bytes of text that are encoded together.
+PIECE_BYTES = 2_000_000
 #: Ids that a decoder gets at a time.
 FED = 65_536
 
@@ -159,9 +163,14 @@ class MergeTransducer:
             return (whole,)
         if self.made > STEPS:
             self.forget()
-        out: list[int] = []
         lasts: list[int] = []
         state, add = self.start, lasts.append
+        if len(data) <= WINDOW:
+            for byte in data:
+                state, token = state[byte]
+                add(token)
+            return self.path(lasts)
+        out: list[int] = []
         for start in range(0, len(data), WINDOW):
             for byte in data[start:start + WINDOW]:
                 state, token = state[byte]
@@ -171,13 +180,13 @@ class MergeTransducer:
                 lasts.clear()
         return (*out, *self.path(lasts))
 
-    def path(self, lasts: list[int]) -> list[int]:
+    def path(self, lasts: list[int]) -> tuple[int, ...]:
         """The tokens up to the end of ``lasts``, which has the last token of each prefix."""
         at, back, length = len(lasts), [], self.lengths
         while at > 0:
             back.append(token := lasts[at - 1])
             at -= length[token]
-        return back[::-1]
+        return tuple(back[::-1])
 
 
 class Matches(dict):
@@ -237,6 +246,34 @@ class Encoder(dict):
             return [*chain.from_iterable(known)]
 
 
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and where each text's end: every distinct word is looked up once."""
+        words = pc.split_pattern(texts, " ")
+        coded, starts = words.flatten().dictionary_encode(), words.offsets.to_numpy()[:-1]
+        ids, irregular = [], []
+        for i, word in enumerate(coded.dictionary.to_pylist()):
+            try:
+                ids.append(self[word])
+            except self.Irregular:
+                ids.append(())
+                irregular.append(i)
+        which = coded.indices.to_numpy().astype(np.int64)
+        # Texts start without a space, so their first words have entries of their own.
+        odd = np.isin(which, irregular)
+        odd[starts] = False
+        alone = np.add.reduceat(odd, starts) > 0
+        which[np.repeat(alone, np.diff(words.offsets.to_numpy()))] = len(ids)
+        ids.append(())
+        which[starts] = len(ids) + np.arange(len(texts))
+        ids += [self.encode(t) if whole else self.chunk(t.partition(" ")[0]) for t, whole in zip(texts.to_pylist(), alone.tolist())]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
+        taken = sizes[which]
+        ends = np.cumsum(taken)
+        places = np.repeat((np.cumsum(sizes) - sizes)[which] - (ends - taken), taken) + np.arange(ends[-1])
+        return flat[places], np.add.reduceat(taken, starts).cumsum()
+
+
 class StreamingDecoder:
     """Decodes ids as they come, holding back the bytes of an unfinished character.
 
@@ -273,6 +310,28 @@ def _encoder(data: bytes) -> Encoder:
     return Encoder(read_ranks(data))
 
 
+def pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in stretches of a bounded size; a longer text is alone."""
+    first, held = 0, 0
+    for i, size in enumerate(pc.binary_length(texts).to_pylist()):
+        if held and held + size > PIECE_BYTES:
+            yield texts[first:i]
+            first, held = i, 0
+        held += size
+    if len(texts):
+        yield texts[first:]
+
+
+@contextmanager
+def collection_paused() -> Iterator[None]:
+    """No garbage collection for a while, which would walk through all states and cached words again and again."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+
+
 def ranks_path(folder: str | None = None) -> str:
     """The multilingual rank file in ``folder`` (default: the environment's TOKENIZER_DIR)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -290,20 +349,17 @@ def round_trip(spark: SparkSession, path: str):
     @F.arrow_udf("struct<ids:array<int>,decoded:string>")
     def coded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(file.value)
-        for batch in texts:
-            ends, ids, decoded = [0], [], []
-            gc.disable()  # else it walks through all states and cached words again and again
-            for text in batch:
-                own = encoder.encode(text.as_py() or "")
-                decoder = StreamingDecoder(encoder.transducer.tokens)
-                parts = [decoder.feed(own[i:i + FED]) for i in range(0, len(own), FED)]
-                decoded.append("".join([*parts, decoder.finish()]))
-                ids.append(np.array(own, np.int32))
-                ends.append(ends[-1] + len(own))
-            gc.enable()
-            flat = pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
-            yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
+        with collection_paused():
+            for batch in texts:
+                for piece in pieces(pc.fill_null(batch, "")):
+                    ids, ends = encoder.encode_all(piece)
+                    decoded = []
+                    for own in np.split(ids, ends[:-1]):
+                        decoder = StreamingDecoder(encoder.transducer.tokens)
+                        parts = [decoder.feed(own[i:i + FED].tolist()) for i in range(0, len(own), FED)]
+                        decoded.append("".join([*parts, decoder.finish()]))
+                    lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(ids))
+                    yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
 
     return coded
 
