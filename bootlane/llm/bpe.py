@@ -169,7 +169,11 @@ class MergeTransducer:
             for byte in data:
                 state, token = state[byte]
                 add(token)
-            return self.path(lasts)
+            at, back, length = len(lasts), [], self.lengths
+            while at:
+                back.append(token := lasts[at - 1])
+                at -= length[token]
+            return tuple(back[::-1])
         out: list[int] = []
         for start in range(0, len(data), WINDOW):
             for byte in data[start:start + WINDOW]:
@@ -218,10 +222,15 @@ class Encoder(dict):
         self.space = re.compile(rf"[{SPACE}]").match
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        if not word or self.space(word):
-            raise self.Irregular
         if len(self) > CACHE_ENTRIES:
             self.clear()
+        if word.isalpha():
+            ids = self.transducer.encode((" " + word).encode("utf-8"))
+            if len(word) <= CACHED_LENGTH:
+                self[word] = ids
+            return ids
+        if not word or self.space(word):
+            raise self.Irregular
         stem = word.rstrip(MARKS)
         if len(stem) < len(word) and stem.isalpha():
             ids = self[stem] + self.matches[word[len(stem):]]
