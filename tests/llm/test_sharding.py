@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from bootlane.llm.sharding import even_shards
+from bootlane.llm.sharding import even_shards, propagated
 
 
 def test_large_group_fills_shard_after_shard(spark):
@@ -21,3 +21,15 @@ def test_large_group_fills_shard_after_shard(spark):
     # 2000 equal rows need 5.3 shards; pairs take up to a third of the room in those they share.
     assert len(held["same"]) <= 8
     assert sum(len(shards) > 1 for shards in held.values()) <= 16
+
+
+def test_groups_gather_where_most_of_them_are(spark):
+    """Rows of one text go to the shard that holds most of them; only what finds no room there goes on."""
+    held = [("a", 0, 3), ("a", 1, 2), ("b", 1, 4), ("b", 2, 1), ("c", 2, 5), ("c", 0, 1)]
+    rows = [(f"{link}{shard}{i}", link, shard) for link, shard, n in held for i in range(n)]
+    linked = spark.createDataFrame(rows, "doc_id string, link string, shard int")
+    roomy = Counter((r.link, r.shard) for r in propagated(linked, [6, 6, 6]).collect())
+    assert roomy == {("a", 0): 5, ("b", 1): 5, ("c", 2): 6}
+    tight = propagated(linked, [8, 6, 2]).collect()
+    assert sorted(r.doc_id for r in tight) == sorted(r[0] for r in rows)
+    assert Counter(r.shard for r in tight) == {0: 8, 1: 6, 2: 2}
