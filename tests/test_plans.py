@@ -55,3 +55,26 @@ def test_positions_window_only_over_partition_counts(spark):
     text = _plan(global_position(df, ["label", "id"]))
     assert text.count("Window ") <= 1
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_bca_intervals_do_not_join_replicates(spark):
+    """The arrays of replicates stay where they were made, however many groups there are."""
+    from bootlane.operators.bootstrap import Replicates
+
+    df = spark.range(3000).selectExpr("id", "id % 300 AS g", "CAST(id % 17 AS DOUBLE) AS x")
+    text = _plan(Replicates(df, "x", ["id"], ["g"], replicates=50).intervals(["percentile", "bca"]))
+    assert "Join" not in text
+
+
+def test_skewness_comes_with_the_replicates(spark):
+    """Sums of squares and cubes about the mean, merged from parts, equal those taken at once."""
+    import numpy as np
+
+    from bootlane.operators.intervals import SKEW_PAIRS, skewed_summary
+    from bootlane.operators.vectors import Totals
+
+    x = np.array([1e3, 1001.0, 1007.5, 1030.0, 999.0])
+    hashes, one = np.arange(5), np.ones(5)
+    parts = [Totals.of(hashes[p], hashes[p], one[p], x[p, None], SKEW_PAIRS, np.arange(1, 9)) for p in (slice(0, 2), slice(2, 5))]
+    d = x - x.mean()
+    assert np.allclose(skewed_summary(parts[0] + parts[1])[-2:], [(d ** 2).sum(), (d ** 3).sum()])
