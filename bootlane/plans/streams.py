@@ -35,6 +35,8 @@ from bootlane.sources.versioned import merge_latest, read_latest
 from bootlane.streaming.state import read_batches, write_batch
 
 LATENESS = "3 days"
+#: Bytes of the files that a micro-batch takes together; it takes one file at least.
+BATCH_BYTES = 256 << 20
 WEIGHING_SCHEMA = ("obs_id BIGINT, dataset_id INT, cat_name STRING, colony STRING, mass DOUBLE, "
                    "measured_at TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ")
 COUNTED_SCHEMA = "obs_id BIGINT, dataset_id INT, day DATE, mass DOUBLE, counted BOOLEAN"
@@ -55,9 +57,9 @@ def as_pattern(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def weighing_stream(spark: SparkSession, base: str, files_per_batch: int = 1) -> DataFrame:
-    """``cat_masses`` as a stream of micro-batches, one file per batch."""
-    return (spark.readStream.schema(WEIGHING_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+def weighing_stream(spark: SparkSession, base: str) -> DataFrame:
+    """``cat_masses`` as a stream of micro-batches of bounded size, however many files the loaders wrote."""
+    return (spark.readStream.schema(WEIGHING_SCHEMA).option("maxBytesPerTrigger", BATCH_BYTES)
             .parquet(as_pattern(table_path(base, "cat_masses"))))
 
 

@@ -13,6 +13,7 @@ from bootlane.operators.intervals import classic_endpoints
 from bootlane.plans import streams, trials
 from bootlane.sources.uploads import strict_parse
 from bootlane.sources.versioned import read_results
+from bootlane.streaming.state import complete_attempts
 
 
 def _write_days(spark, folder, first_id, days, rows):
@@ -61,3 +62,12 @@ def test_one_trailing_return_is_dropped(spark, end, good):
     uploads = spark.createDataFrame(lines, "file string, line_no long, line string, received_at timestamp_ntz")
     catalog = spark.createDataFrame([(1, "cats_1")], "dataset_id int, table_name string")
     assert strict_parse(uploads, catalog)[0].count() == good
+
+
+def test_stream_takes_small_files_together(spark):
+    """Many small files are no reason for many batches, each of which reads what is stored."""
+    folder, state = tempfile.mkdtemp(prefix="bootlane-days-"), tempfile.mkdtemp(prefix="bootlane-state-")
+    for day in range(1, 7):
+        _write_days(spark, folder, 0, [day], 5)
+    streams.ci_stream_daily(spark, folder, state)
+    assert len(complete_attempts(spark, f"{state}/rows")) == 1
