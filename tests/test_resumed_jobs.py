@@ -64,10 +64,11 @@ def test_one_trailing_return_is_dropped(spark, end, good):
     assert strict_parse(uploads, catalog)[0].count() == good
 
 
-def test_stream_takes_small_files_together(spark):
+@pytest.mark.parametrize("job", [streams.ci_stream_daily, streams.ci_stream_windowed])
+def test_stream_takes_small_files_together(spark, job):
     """Many small files are no reason for many batches, each of which reads what is stored."""
     folder, state = tempfile.mkdtemp(prefix="bootlane-days-"), tempfile.mkdtemp(prefix="bootlane-state-")
     for day in range(1, 7):
         _write_days(spark, folder, 0, [day], 5)
-    streams.ci_stream_daily(spark, folder, state)
+    job(spark, folder, state)
     assert len(complete_attempts(spark, f"{state}/rows")) == 1
