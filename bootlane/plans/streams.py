@@ -7,6 +7,9 @@ rows.
 
 * ``masses_stream_upsert`` keeps the current-weighings table: each batch is
   merged in by obs_id, and a row older than the stored one changes nothing.
+  A batch is stored as changes, which every reader merges; once the changes
+  have as many rows as the table itself, both are written as a new table. So
+  the rows written stay in proportion to the rows read.
 * ``ci_stream_daily`` computes a Poisson-bootstrap interval of the mean mass
   per series and calendar day of weighing.  A weighing counts once, by its
   first-loaded row, and only if it was loaded at most three days after the
@@ -29,10 +32,9 @@ from pyspark.sql import functions as F
 from bootlane.operators.bootstrap import bootstrap_ci
 from bootlane.plans.weighings import REPLICATES, SEED
 from bootlane.session import work_dir
-from bootlane.sources.masses import WEIGHING_COLUMNS, latest_per_key, usable
+from bootlane.sources.masses import WEIGHING_COLUMNS, current_weighings, latest_per_key, usable
 from bootlane.sources.tables import table_path
-from bootlane.sources.versioned import merge_latest, read_latest
-from bootlane.streaming.state import read_batches, write_batch
+from bootlane.streaming.state import complete_attempts, read_batches, write_batch
 
 LATENESS = "3 days"
 #: Bytes of the files that a micro-batch takes together; it takes one file at least.
@@ -73,13 +75,22 @@ def run_to_end(stream_df: DataFrame, handler, checkpoint: str) -> None:
 def masses_stream_upsert(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Keep the current-weighings table from the weighing stream; restarting changes nothing."""
     folder = folder or work_dir(spark, "masses_stream_upsert")
-    target, checkpoint = f"{folder}/current", f"{folder}/checkpoint"
+    tables, changes = f"{folder}/current", f"{folder}/changes"
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.sparkSession, target, batch.select(*WEIGHING_COLUMNS), ["obs_id"], ["loaded_at"])
+    def stored(session: SparkSession) -> tuple[DataFrame, DataFrame]:
+        """The newest table, which is named after the last batch in it, and the changes since."""
+        last = max(complete_attempts(session, tables), default=-1)
+        return read_batches(session, tables, WEIGHING_SCHEMA, last), read_batches(session, changes, WEIGHING_SCHEMA, last + 1)
 
-    run_to_end(weighing_stream(spark, base), upsert, checkpoint)
-    return read_latest(spark, target).select(*WEIGHING_COLUMNS)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        write_batch(current_weighings(batch), changes, batch_id)
+        table, since = stored(batch.sparkSession)
+        if since.count() >= table.count():
+            write_batch(current_weighings(table.unionByName(since)), tables, batch_id)
+
+    run_to_end(weighing_stream(spark, base), upsert, f"{folder}/checkpoint")
+    table, since = stored(spark)
+    return current_weighings(table.unionByName(since))
 
 
 def _deadline(day_col):

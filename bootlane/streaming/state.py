@@ -45,9 +45,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int, *partition: str) -> Non
     df.write.mode("errorifexists").partitionBy(*partition).parquet(f"{root}/batch={batch_id:012d}-{uuid.uuid4().hex[:12]}")
 
 
-def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All complete batches (one attempt each), or an empty frame of ``schema``."""
-    folders = [f for _, f in sorted(complete_attempts(spark, root).items())]
+def read_batches(spark: SparkSession, root: str, schema: str, first: int = 0) -> DataFrame:
+    """All complete batches from number ``first`` on (one attempt each), or an empty frame of ``schema``."""
+    folders = [f for number, f in sorted(complete_attempts(spark, root).items()) if number >= first]
     empty = spark.createDataFrame([], schema)
     if not folders:
         return empty

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bootlane.operators.bootstrap import Replicates
 from bootlane.operators.intervals import classic_endpoints
 from bootlane.plans import streams, trials
+from bootlane.sources.masses import current_weighings
 from bootlane.sources.uploads import strict_parse
 from bootlane.sources.versioned import read_results
 from bootlane.streaming.state import complete_attempts
@@ -72,3 +73,22 @@ def test_stream_takes_small_files_together(spark, job):
         _write_days(spark, folder, 0, [day], 5)
     job(spark, folder, state)
     assert len(complete_attempts(spark, f"{state}/rows")) == 1
+
+
+def test_upsert_writes_in_proportion_to_what_it_reads(spark, monkeypatch):
+    """With one file per batch, the table isn't written anew each time, and later versions still win."""
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+    folder, state = tempfile.mkdtemp(prefix="bootlane-days-"), tempfile.mkdtemp(prefix="bootlane-state-")
+    for day in range(1, 13):
+        _write_days(spark, folder, 0, [day], 5)
+        if day == 4:
+            streams.masses_stream_upsert(spark, folder, state)
+    changed = [(105, 1, "cat", "south", 9.0, datetime.datetime(2025, 3, 1, 12), datetime.datetime(2025, 4, 1)),
+               (100, 1, "cat", "south", 9.0, datetime.datetime(2025, 3, 1, 12), datetime.datetime(2025, 4, 1)),
+               (101, 1, "cat", "south", 9.0, datetime.datetime(2025, 3, 1, 12), datetime.datetime(2025, 1, 1))]
+    spark.createDataFrame(changed, streams.WEIGHING_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/cat_masses.parquet")
+    found = streams.masses_stream_upsert(spark, folder, state)
+    assert sorted(found.collect()) == sorted(current_weighings(spark.read.parquet(f"{folder}/cat_masses.parquet")).collect())
+    written = spark.read.option("recursiveFileLookup", True).schema(streams.WEIGHING_SCHEMA).parquet(f"{state}/current", f"{state}/changes")
+    assert len(complete_attempts(spark, f"{state}/changes")) == 13
+    assert written.count() <= 3 * 63
