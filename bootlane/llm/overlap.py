@@ -28,6 +28,10 @@ PIECE_MARKS = 2_000_000
 FILTER_BITS = 1 << 21
 #: Bits of a shingle's hash that choose the counter of its frequency: the counters' number is fixed.
 COUNTER_BITS = 20
+#: Rows and bytes of the sketches in one of the two blocks that a task compares, at most.
+SKETCH_ROWS, SKETCH_BYTES = 4096, 1 << 20
+#: 64-bit words of the smallest sketches. With fewer, chance would let more unlike sets pass.
+SKETCH_WORDS = 16
 
 
 class WordHashes(dict):
@@ -137,6 +141,81 @@ def rarest(own: np.ndarray, counts: np.ndarray, least: Fraction) -> np.ndarray:
     return own[order[:len(own) + 1 - -(-least.numerator * len(own) // least.denominator)]]
 
 
+def size_classes(n: int, least: Fraction) -> range:
+    """The size classes in which a set of ``n`` elements meets all sets that can be similar: its own, and perhaps the next."""
+    number = 0
+    while cut(number, least)[0] <= n:
+        number += 1
+    return range(number, number + 1 + (int(n / least) >= cut(number, least)[0]))
+
+
+def sketch(own: np.ndarray, number: int, least: Fraction) -> bytes:
+    """A bitmap of the set for its comparison in a size class: each element turns one bit over.
+
+    So two sets differ in at least as many elements as their bitmaps do in bits.
+    """
+    bits = 64 * max(SKETCH_WORDS, -(-cut(number, least)[0] // 16))
+    places = ((own >> np.uint64(32)) * np.uint64(bits)) >> np.uint64(32)
+    return np.packbits(np.bincount(places.astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def sketched_links(ids: np.ndarray, sizes: np.ndarray, sketches: list[bytes], least: Fraction) -> pd.DataFrame:
+    """Links ``a, b`` that join the same sets as all pairs do whose sketches allow them to be similar."""
+    order = np.argsort(sizes, kind="stable")
+    ids, sizes = ids[order], sizes[order]
+    bits = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(ids), -1)[order].T.copy()
+    share, ratio = float((1 - least) / (1 + least)), float(1 / least)
+    ends = np.searchsorted(sizes, sizes * ratio + 1e-6, "right")
+    starts = np.searchsorted(sizes, sizes / ratio - 1e-6)
+    root, free = np.arange(len(ids)), np.ones(len(ids), bool)
+    for first in range(len(ids)):
+        reached = [first] if free[first] else []
+        free[first] = False
+        while reached:
+            at = reached.pop()
+            start, end = max(first, starts[at]), ends[at]
+            differ = np.bitwise_count(bits[:, start:end] ^ bits[:, at:at + 1]).sum(0, dtype=np.uint32)
+            near = start + np.flatnonzero(free[start:end] & (differ <= share * (sizes[start:end] + sizes[at]) + 1e-6))
+            free[near], root[near] = False, first
+            reached += near.tolist()
+    moved = np.flatnonzero(root != np.arange(len(ids)))
+    return pd.DataFrame({"a": ids[moved], "b": ids[root[moved]]})
+
+
+def sketched_clusters(sets: DataFrame, least: Fraction) -> DataFrame:
+    """Cut clusters (``id, component, own``) into those whose members are linked by similar sketches.
+
+    Returns ``id, component`` of the ids that have such a link. Sketches are much smaller than texts. They are compared
+    within size classes, in pairs of blocks of a bounded size.
+    """
+
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for key, cluster, own in zip(batch["id"].to_pylist(), batch["component"].to_pylist(), batch["own"]):
+                own = own.values.to_numpy().view(np.uint64)
+                rows += [(key, cluster, k, len(own), sketch(own, k, least)) for k in size_classes(len(own), least)]
+            columns = list(zip(*rows)) or [()] * 5
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns, kinds)], ["id", "cluster", "class", "n", "sketch"])
+
+    def compare(_: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        return sketched_links(block["id"].to_numpy(), block["n"].to_numpy(), block["sketch"].tolist(), least)
+
+    made = sets.select("id", "component", "own").mapInArrow(sketches, "id long, cluster long, class int, n long, sketch binary")
+    made = stored(made, "sketches")
+    rows = F.least(F.lit(SKETCH_ROWS), F.greatest(F.lit(1), F.lit(SKETCH_BYTES) / F.max(F.length("sketch"))))
+    blocks = made.groupBy("cluster", "class").agg(F.ceil(F.count("*") / rows).alias("blocks"))
+    own, other = F.pmod(F.xxhash64("id"), F.col("blocks")).alias("own"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    # Every two blocks meet in one task, where the members of each block meet too.
+    dealt = made.join(blocks, ["cluster", "class"]).select(*made.columns, "blocks", own, F.explode(other).alias("other"))
+    dealt = dealt.where("blocks = 1 or own <> other").select(
+        *made.columns, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    )
+    links = dealt.groupBy("cluster", "class", "low", "high").applyInPandas(compare, "a long, b long")
+    return components(links, "sketched")
+
+
 def merged_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link the ids that share a mark within each piece of ``id, marks`` that a task reads.
 
@@ -283,8 +362,8 @@ def similar_groups(
     ``component_id`` is the smallest id reachable by links, its own included.
     Exact. Equal sets are linked at once and one of them stands for all.
     The others are gathered into clusters by shared signatures, large clusters
-    once more by shared rare shingles, and prefix trees verify the links of
-    each cluster. A cluster that is still large is cut into blocks
+    once more by shared rare shingles and then by sketches of the sets, and
+    prefix trees verify the links of each cluster. A cluster that is still large is cut into blocks
     that each hold a few common members; after that only members outside its
     largest group still meet all the rest. Null texts and texts without words
     link with nothing. Ids are unique; rows with a null id are left out.
@@ -338,7 +417,14 @@ def similar_groups(
                 yield arrays([rarest(x, counts.value, least) for x in own])
 
         finer = gathered(crowded.select("id", rare("own").alias("marks")), "finer")
-        clusters = stored(clusters.where(F.col("size") <= BLOCK_ROWS).select("id", "component").unionByName(finer), "clusters")
+        sizes = finer.groupBy("component").agg(F.count("*").alias("size"))
+        finer = stored(finer.join(sizes, "component"), "finer-clusters")
+        clusters = clusters.where(F.col("size") <= BLOCK_ROWS).unionByName(finer.where(F.col("size") <= BLOCK_ROWS)).select("id", "component")
+        dense = finer.where(F.col("size") > BLOCK_ROWS).select("id", "component")
+        if dense.limit(1).count():
+            # Comparing these in pairs of blocks would copy each text once for every block; sketches leave few of them.
+            clusters = clusters.unionByName(sketched_clusters(crowded.join(dense, "id"), least))
+        clusters = stored(clusters, "clusters")
 
     def verify(_: tuple, block: pd.DataFrame) -> pd.DataFrame:
         """Pairs that join the same documents as all links of a block do."""

@@ -40,3 +40,23 @@ def test_shared_passages(spark, monkeypatch, words, least):
     found = overlap.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), words, least).collect()
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(s), group[i]) for i, s in sets.items()}
     assert len(found) == len(rows)
+
+
+def test_unlike_texts_around_one_passage_are_told_apart_without_their_texts(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "BLOCK_ROWS", 6)
+    monkeypatch.setattr(overlap, "SKETCH_ROWS", 40)
+    compared, stored = {}, overlap.stored
+
+    def counted(df, name):
+        result = stored(df, name)
+        compared[name] = result.count()
+        return result
+
+    monkeypatch.setattr(overlap, "stored", counted)
+    passage = " ".join(f"shared{i}" for i in range(60))
+    # Made-up texts: twelve words of their own before the passage; each fifth one has a copy with another last word.
+    texts = [" ".join(f"own{i}x{j}" for j in range(12)) + f" {passage}" for i in range(120)]
+    rows = [*enumerate(texts), *((1000 + i, f"{texts[i]} changed") for i in range(0, 120, 5))]
+    found = overlap.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 1000 for i, _ in rows}
+    assert compared["blocks"] + compared.get("pairs", 0) < len(rows)
