@@ -32,14 +32,14 @@ WORD_START = re.compile(rf"(?=\x20[^{SPACE}])")
 #: Signs that often follow a word and are then a match of their own.
 MARKS = ".,;:!?*#$%&|)\""
 #: Cached words, and steps of the transducer, after which either starts afresh.
-CACHE_ENTRIES = 150_000
-STEPS = 600_000
+CACHE_ENTRIES = 100_000
+STEPS = 300_000
 #: Characters of the longest word that is cached.
 CACHED_LENGTH = 64
 #: Bytes after which an encoding looks for a border that no token under way crosses, to emit what it has.
 WINDOW = 4096
 #: Bytes of text that are encoded together.
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 1_000_000
 #: Ids that a decoder gets at a time.
 FED = 65_536
 
