@@ -26,12 +26,14 @@ rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bootlane.operators.bootstrap import bootstrap_ci
+from bootlane.operators.intervals import SUMMARY_COLUMNS, group_summary, summary_endpoints
+from bootlane.operators.vectors import merge_totals, poisson_totals
 from bootlane.plans.weighings import REPLICATES, SEED
-from bootlane.session import work_dir
+from bootlane.session import work_dir, written
 from bootlane.sources.masses import WEIGHING_COLUMNS, current_weighings, latest_per_key, usable
 from bootlane.sources.tables import table_path
 from bootlane.streaming.state import complete_attempts, read_batches, write_batch
@@ -143,20 +145,31 @@ def ci_stream_daily(spark: SparkSession, base: str, folder: str | None = None) -
 def windowed_intervals(rows: DataFrame, after=None, until=None) -> DataFrame:
     """Poisson percentile interval per series and window, over windows that end after ``after`` and not after ``until``.
 
-    Of an observation's versions in a window, the latest counts.
+    Of an observation's versions in a window, the latest counts. Rows are resampled once, for all windows in which they
+    count: windows add up their parts' replicate totals.
     """
-    end = F.to_timestamp_ntz(F.date_add("window_start", 7 * WINDOW_WEEKS))
+    def days_after(day: str | Column, weeks: int) -> Column:
+        return F.date_add(day, 7 * weeks)
+
     if after is not None:  # weeks whose windows have all ended are not read
-        rows = rows.where(F.to_timestamp_ntz(F.date_add("week", 7 * WINDOW_WEEKS)) > F.lit(after))
-    weeks_back = F.explode(F.sequence(F.lit(0), F.lit(WINDOW_WEEKS - 1)))
-    placed = rows.withColumn("_back", weeks_back).withColumn("window_start", F.expr("date_sub(week, 7 * _back)")).drop("_back", "week")
+        rows = rows.where(F.to_timestamp_ntz(days_after("week", WINDOW_WEEKS)) > F.lit(after))
+    latest = latest_per_key(rows, ["week", "obs_id"], ["loaded_at"]).select("week", "obs_id", "dataset_id", "mass")
+    # A version counts in the windows of its week that end before the week of the next one begins.
+    following = F.lead("week").over(Window.partitionBy("obs_id").orderBy("week"))
+    latest = latest.withColumn("_last", F.least("week", days_after(following, -WINDOW_WEEKS)))
+    latest = latest.withColumn("_first", days_after("week", 1 - WINDOW_WEEKS))
+    placed = usable(latest.where("_first <= _last or week is null"))
+    parts = written(poisson_totals(placed, ["mass"], ["obs_id"], ["dataset_id", "_first", "_last"], [(0, 0)], REPLICATES, SEED), "parts")
+    starts = F.explode_outer(F.sequence("_first", "_last", F.expr("INTERVAL 7 DAYS"))).alias("window_start")
+    parts = parts.select("dataset_id", starts, "origin", "sums")
+    end = F.to_timestamp_ntz(days_after("window_start", WINDOW_WEEKS))
     if after is not None:
-        placed = placed.where(end > F.lit(after))
+        parts = parts.where(end > F.lit(after))
     if until is not None:
-        placed = placed.where(end <= F.lit(until))
-    current = usable(latest_per_key(placed, ["window_start", "obs_id"], ["loaded_at"]))
-    ci = bootstrap_ci(current, "mass", ["obs_id"], ["dataset_id", "window_start"], replicates=REPLICATES, seed=SEED)
-    return ci.select("dataset_id", "window_start", F.col("n").cast("long"), "estimate", "lo", "hi")
+        parts = parts.where(end <= F.lit(until))
+    by = ["dataset_id", "window_start"]
+    totals = merge_totals(parts, by, 1, [(0, 0)], group_summary, SUMMARY_COLUMNS)
+    return summary_endpoints(totals, by, ["percentile"]).select(*by, F.col("n").cast("long"), "estimate", "lo", "hi")
 
 
 def ci_stream_windowed(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 
+from bootlane.operators import bootstrap, vectors
 from bootlane.operators.bootstrap import bootstrap_ci
 from bootlane.plans import month_ends, streams
 from bootlane.sources.masses import current_weighings, usable
@@ -94,3 +95,18 @@ def test_windowed_stream(spark):
         begin = START.replace(hour=0) + 7 * week * DAY
         want = plain(spark, rows, lambda at: begin <= at < begin + 28 * DAY)
         same({s: v for (w, s), v in whole.items() if w == begin.date()}, want)
+
+
+def test_windowed_stream_resamples_rows_once_for_all_their_windows(spark, monkeypatch):
+    folder, resampled = tempfile.mkdtemp(prefix="bootlane-windows-"), []
+
+    def counted(rows, *args, **how):
+        resampled.append(rows.count())
+        return vectors.poisson_totals(rows, *args, **how)
+
+    monkeypatch.setattr(bootstrap, "poisson_totals", counted)
+    monkeypatch.setattr(streams, "poisson_totals", counted, raising=False)
+    rows = loads(range(75))
+    write(spark, folder, rows)
+    assert streams.ci_stream_windowed(spark, folder).count()
+    assert 0 < sum(resampled) <= 2 * len(rows)  # once for the windows that are complete, once for those still open
