@@ -33,7 +33,7 @@ WORD_START = re.compile(rf"(?=\x20[^{SPACE}])")
 MARKS = ".,;:!?*#$%&|)\""
 #: Cached words, and steps of the transducer, after which either starts afresh.
 CACHE_ENTRIES = 100_000
-STEPS = 300_000
+STEPS = 600_000
 #: Characters of the longest word that is cached.
 CACHED_LENGTH = 64
 #: Bytes after which an encoding looks for a border that no token under way crosses, to emit what it has.
