@@ -87,7 +87,8 @@ def export_series_csv(current: DataFrame, catalog: DataFrame, folder: str) -> No
 def read_series_csv(spark: SparkSession, folder: str, catalog: DataFrame) -> DataFrame:
     """Read an export back with declared types, as a strict load would; the folder name gives the series."""
     back = load_csv_typed(spark, f"{folder}/*", "id BIGINT, mass DOUBLE", required=["id", "mass"])
-    back = back.withColumn("file", F.url_decode(F.regexp_extract(F.input_file_name(), r"([^/]+)/[^/]+\z", 1)))
+    folder_name = F.substring_index(F.substring_index(F.input_file_name(), "/", -2), "/", 1)
+    back = back.withColumn("file", F.url_decode(folder_name))
     return back.join(catalog.select("dataset_id", "file"), "file").select("dataset_id", "id", "mass")
 
 

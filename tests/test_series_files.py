@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,3 +45,15 @@ def test_export_folders_bear_file_names(spark, tmp_path):
         export_series_csv(kept, names, str(tmp_path / "csv"))
         assert sorted(map(tuple, read_series_csv(spark, str(tmp_path / "csv"), names).collect())) == sorted(map(tuple, kept.collect()))
     assert [f.name for f in (tmp_path / "csv").iterdir() if f.is_dir()] == ["old cats 2.csv"]
+
+
+def test_long_paths_hardly_slow_an_export_down(spark, tmp_path):
+    rows = spark.range(20_000).select(F.lit(1).alias("dataset_id"), F.col("id").alias("obs_id"), F.lit(2.5).alias("mass"))
+    names = spark.createDataFrame([(1, "cats_1.csv")], "dataset_id int, file string")
+    took = []
+    for folder in (tmp_path / "a", tmp_path.joinpath(*["long" * 50] * 8)):
+        export_series_csv(rows, names, str(folder))
+        start = time.monotonic()
+        assert read_series_csv(spark, str(folder), names).agg(F.count("*"), F.min("dataset_id")).first() == (20_000, 1)
+        took.append(time.monotonic() - start)
+    assert took[1] < took[0] + 3
