@@ -78,3 +78,14 @@ def test_skewness_comes_with_the_replicates(spark):
     parts = [Totals.of(hashes[p], hashes[p], one[p], x[p, None], SKEW_PAIRS, np.arange(1, 9)) for p in (slice(0, 2), slice(2, 5))]
     d = x - x.mean()
     assert np.allclose(skewed_summary(parts[0] + parts[1])[-2:], [(d ** 2).sum(), (d ** 3).sum()])
+
+
+def test_no_task_sorts_a_whole_group_for_its_mean(spark):
+    df = spark.range(300_000).selectExpr("id", "id % 2 AS g", "CAST(id AS DOUBLE) AS v")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")  # so that the rows count as many
+    try:
+        rows, _ = prepare(df, "v", ["id"], ["g"], 1)
+        text = rows._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
