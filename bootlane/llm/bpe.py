@@ -6,7 +6,7 @@ import base64
 import gc
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
@@ -49,20 +49,16 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(t): int(r) for t, r in (line.split() for line in data.splitlines() if line)}
 
 
-class State(dict):
-    """What each byte leads to: the next state and the last token read; steps are made when first taken.
+class Steps(dict):
+    """Which state each byte leads to, by the state's number plus the byte; steps are made when first taken."""
 
-    ``under_way`` has the tokens that have begun: the token before each and its bytes so far.
-    """
-
-    __slots__ = ("under_way", "step")
-
-    def __init__(self, under_way: tuple, step):
-        self.under_way, self.step = under_way, step
+    def __init__(self, make: Callable[[int], int]):
+        super().__init__()
+        self.make = make
 
-    def __missing__(self, byte: int) -> tuple[State, int]:
-        self[byte] = made = self.step(self.under_way, byte)
-        return made
+    def __missing__(self, key: int) -> int:
+        self[key] = after = self.make(key)
+        return after
 
 
 class MergeTransducer:
@@ -71,28 +67,30 @@ class MergeTransducer:
     A sequence of tokens is the BPE encoding of its bytes exactly if every two
     neighbours are the encoding of theirs. So each prefix has one last token,
     and all that later bytes depend on is which tokens could be under way and
-    what stands before each. Such a set is a state. States and steps are made
-    when first met. Which tokens the ends of prefixes stand for is settled as
-    soon as no token under way began before them, at the latest after the
-    longest token's length; then they are emitted.
+    what stands before each. Such a set is a state: a flat tuple with the token
+    before each one under way and its bytes so far. It ends with the last token
+    read, after which the next may begin. States have the numbers 0, 256, 512 ...
+    so that steps take little memory. Both are made when first met. Which tokens
+    the ends of prefixes stand for is settled as soon as no token under way began
+    before them, at the latest after the longest token's length; then they are
+    emitted.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {r: t for t, r in ranks.items()}
         self.lengths = {r: len(t) for t, r in ranks.items()}
-        self.starts = {t[:n] for t in ranks for n in range(1, len(t))}
+        self.starts = {(start := t[:n]): start for t in ranks for n in range(1, len(t))}
         self.edges: dict[tuple[int, bool], list[tuple[bytes, float]]] = {}
+        self.steps, self.span = Steps(self.step), max(self.tokens, default=0) + 1
         self.forget()
 
     def forget(self) -> None:
         """Start afresh with the one state before any byte."""
-        for state in getattr(self, "states", {}).values():
-            state.clear()  # states lead to each other, so nothing else would free them at once
-        start = ((-1, b""),)
-        self.start = State(start, self.step)
-        self.states, self.made = {start: self.start}, 0
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.steps.clear()
+        self.under_way: list[tuple] = [(-1, b"")]
+        self.states = {self.under_way[0]: 0}
+        self.fits: dict[int, bool] = {}  # by last * span + token
 
     def halves(self, data: bytes) -> list[bytes]:
         """The parts of a token just before its last merge; a token that merging never makes has more than two."""
@@ -128,67 +126,58 @@ class MergeTransducer:
         It can unless a merge across the border comes before both parts there
         are merged away from it; of equal ranks the merge further left is first.
         """
-        known = self.fits.get((last, token))
+        known = self.fits.get(last * self.span + token)
         if known is None:
             after = self.edge(token, False)
             known = bool(after) and (last < 0 or not any(
                 (rank := self.ranks.get(a + b)) is not None and rank < a_end and rank <= b_end
                 for a, a_end in self.edge(last, True) for b, b_end in after
             ))
-            self.fits[last, token] = known
+            self.fits[last * self.span + token] = known
         return known
 
-    def step(self, under_way: tuple, byte: int) -> tuple[State, int]:
-        """The state after ``byte`` and the last token of what has been read."""
-        alive, token, added = [], -1, bytes((byte,))
-        starts, rank_of, fits = self.starts, self.ranks.get, self.fits.get
-        for last, part in under_way:
+    def step(self, key: int) -> int:
+        """The number of the state to which a state's number plus a byte leads."""
+        alive, token, added = [], -1, bytes((key & 255,))
+        starts, rank_of, fits, span = self.starts.get, self.ranks.get, self.fits.get, self.span
+        parts = iter(self.under_way[key >> 8])
+        for last, part in zip(parts, parts):
             part += added
-            if part in starts:
-                alive.append((last, part))
+            if (start := starts(part)) is not None:
+                alive += last, start  # the one copy of these bytes that all states share
             if token < 0 and (t := rank_of(part)) is not None:
-                if (fit := fits((last, t))) is None:
+                if (fit := fits(last * span + t)) is None:
                     fit = self.follows(last, t)
                 if fit:
                     token = t
-        alive.append((token, b""))
-        after = tuple(alive)
+        after = (*alive, token, b"")
         if (state := self.states.get(after)) is None:
-            state = self.states[after] = State(after, self.step)
-        self.made += 1
-        return state, token
+            state = self.states[after] = len(self.under_way) << 8
+            self.under_way.append(after)
+        return state
 
     def encode(self, data: bytes) -> tuple[int, ...]:
         if (whole := self.ranks.get(data)) is not None:
             return (whole,)
-        if self.made > STEPS:
+        if len(self.steps) > STEPS:
             self.forget()
-        lasts: list[int] = []
-        state, add = self.start, lasts.append
+        state, steps = 0, self.steps
         if len(data) <= WINDOW:
-            for byte in data:
-                state, token = state[byte]
-                add(token)
-            at, back, length = len(lasts), [], self.lengths
-            while at:
-                back.append(token := lasts[at - 1])
-                at -= length[token]
-            return tuple(back[::-1])
+            return self.path([state := steps[state + byte] for byte in data])
         out: list[int] = []
+        met: list[int] = []
         for start in range(0, len(data), WINDOW):
-            for byte in data[start:start + WINDOW]:
-                state, token = state[byte]
-                add(token)
-            if len(state.under_way) == 1:
-                out += self.path(lasts)
-                lasts.clear()
-        return (*out, *self.path(lasts))
-
-    def path(self, lasts: list[int]) -> tuple[int, ...]:
-        """The tokens up to the end of ``lasts``, which has the last token of each prefix."""
-        at, back, length = len(lasts), [], self.lengths
+            met += [state := steps[state + byte] for byte in data[start:start + WINDOW]]
+            if len(self.under_way[state >> 8]) == 2:
+                out += self.path(met)
+                met.clear()
+        return (*out, *self.path(met))
+
+    def path(self, met: list[int]) -> tuple[int, ...]:
+        """The tokens up to the last of the states ``met``, one for each byte."""
+        at, back, length, under_way = len(met), [], self.lengths, self.under_way
         while at > 0:
-            back.append(token := lasts[at - 1])
+            back.append(token := under_way[met[at - 1] >> 8][-2])
             at -= length[token]
         return tuple(back[::-1])
 
