@@ -6,10 +6,11 @@ import base64
 import gc
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +28,10 @@ PATTERN = (
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
     rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
-#: A space before anything but white space always starts a new match of the pattern.
-WORD_START = re.compile(rf"(?=\x20[^{SPACE}])")
-#: Signs that often follow a word and are then a match of their own.
-MARKS = ".,;:!?*#$%&|)\""
-#: Cached words, and steps of the transducer, after which either starts afresh.
-CACHE_ENTRIES = 100_000
-STEPS = 600_000
-#: Characters of the longest word that is cached.
-CACHED_LENGTH = 64
+#: Steps of the transducer after which it starts afresh.
+STEPS = 400_000
+#: Bytes from which a match is encoded on its own.
+LONG = 64
 #: Bytes after which an encoding looks for a border that no token under way crosses, to emit what it has.
 WINDOW = 4096
 #: Bytes of text that are encoded together.
@@ -90,6 +86,7 @@ class MergeTransducer:
         self.steps.clear()
         self.under_way: list[tuple] = [(-1, b"")]
         self.states = {self.under_way[0]: 0}
+        self.last = array("i", [-1])  # the last token read in each state
         self.fits: dict[int, bool] = {}  # by last * span + token
 
     def halves(self, data: bytes) -> list[bytes]:
@@ -154,6 +151,7 @@ class MergeTransducer:
         if (state := self.states.get(after)) is None:
             state = self.states[after] = len(self.under_way) << 8
             self.under_way.append(after)
+            self.last.append(token)
         return state
 
     def encode(self, data: bytes) -> tuple[int, ...]:
@@ -175,101 +173,79 @@ class MergeTransducer:
 
     def path(self, met: list[int]) -> tuple[int, ...]:
         """The tokens up to the last of the states ``met``, one for each byte."""
-        at, back, length, under_way = len(met), [], self.lengths, self.under_way
+        at, back, length, last = len(met), [], self.lengths, self.last
         while at > 0:
-            back.append(token := under_way[met[at - 1] >> 8][-2])
+            back.append(token := last[met[at - 1] >> 8])
             at -= length[token]
         return tuple(back[::-1])
 
+    def encode_all(self, matches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many matches, none empty, one after another, and how many each has.
 
-class Matches(dict):
-    """The ids of matches of the split pattern, kept for the next text."""
-
-    def __init__(self, encode):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, match: str) -> tuple[int, ...]:
-        ids = self.encode(match.encode("utf-8"))
-        if len(match) <= CACHED_LENGTH:
-            if len(self) > CACHE_ENTRIES:
-                self.clear()
-            self[match] = ids
-        return ids
-
-
-class Encoder(dict):
-    """Encodes whole texts; as a dict, keeps the ids of words that follow a space."""
-
-    class Irregular(Exception):
-        """A space before white space or at the end: split the text by the pattern's own rule."""
+        The matches take their steps side by side: all first bytes, then all second ones, and so on.
+        """
+        if len(self.steps) > STEPS:
+            self.forget()
+        sizes = np.fromiter(map(len, matches), np.int64, len(matches))
+        data, starts = np.frombuffer(b"".join(matches), np.uint8), np.cumsum(sizes) - sizes
+        length = np.fromiter(map(self.lengths.get, range(self.span), repeat(0)), np.int64, self.span)
+        ids = np.full(len(data), -1, np.int32)  # each at its token's last byte
+        ids[starts + sizes - 1] = whole = np.fromiter(map(self.ranks.get, matches, repeat(-1)), np.int32, len(matches))
+        for i in np.flatnonzero((whole < 0) & (sizes > LONG)).tolist():
+            own = np.array(self.encode(matches[i]))
+            ids[starts[i] + np.cumsum(length[own]) - 1] = own
+        rest = np.flatnonzero((whole < 0) & (sizes <= LONG))
+        rest = rest[np.argsort(-sizes[rest], kind="stable")]
+        first, state, met = starts[rest], np.zeros(len(rest), np.int64), np.zeros(len(data), np.int32)
+        for i in range(sizes[rest].max(initial=0)):
+            at = first[:np.searchsorted(-sizes[rest], -i)] + i
+            keys, which = np.unique(state[:len(at)] + data[at], return_inverse=True)
+            state = np.fromiter(map(self.steps.__getitem__, keys.tolist()), np.int64, len(keys))[which]
+            met[at] = state >> 8
+        last, at = np.array(self.last)[met], first + sizes[rest] - 1
+        while len(at):
+            ids[at] = last[at]
+            at = at - length[last[at]]
+            first, at = first[at >= first], at[at >= first]
+        found = ids >= 0
+        return ids[found], np.add.reduceat(found, starts, dtype=np.int64) if len(starts) else sizes
+
+
+def taken(values: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``values`` in the order that ``which`` names them, joined, and their sizes; run i has ``sizes[i]`` values."""
+    own = sizes[which]
+    shift = (np.cumsum(sizes) - sizes)[which] - (np.cumsum(own) - own)
+    return values[np.repeat(shift, own) + np.arange(own.sum())], own
+
+
+class Encoder:
+    """Encodes whole texts. It splits each distinct word once, and encodes each distinct match once."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
         self.transducer, self.split = MergeTransducer(ranks), regex.compile(PATTERN).findall
-        self.matches = Matches(self.transducer.encode)
         self.space = re.compile(rf"[{SPACE}]").match
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) > CACHE_ENTRIES:
-            self.clear()
-        if word.isalpha():
-            ids = self.transducer.encode((" " + word).encode("utf-8"))
-            if len(word) <= CACHED_LENGTH:
-                self[word] = ids
-            return ids
-        if not word or self.space(word):
-            raise self.Irregular
-        stem = word.rstrip(MARKS)
-        if len(stem) < len(word) and stem.isalpha():
-            ids = self[stem] + self.matches[word[len(stem):]]
-        else:
-            ids = self.chunk(" " + word)
-        if len(word) <= CACHED_LENGTH:
-            self[word] = ids
-        return ids
-
-    def chunk(self, text: str) -> tuple[int, ...]:
-        if text[1:].isalpha() and text[0] == " ":
-            return self.transducer.encode(text.encode("utf-8"))
-        return tuple(chain.from_iterable(map(self.matches.__getitem__, self.split(text))))
-
-    def encode(self, text: str) -> Iterable[int]:
-        first, *rest = text.split(" ")
-        try:
-            return [*self.chunk(first), *chain.from_iterable(map(self.__getitem__, rest))]
-        except self.Irregular:
-            parts = WORD_START.split(text)
-            known = (self[p[1:]] if p[:1] == " " and p[1:] and not self.space(p[1:]) else self.chunk(p) for p in parts)
-            return [*chain.from_iterable(known)]
-
-
     def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one after another, and where each text's end: every distinct word is looked up once."""
+        """The ids of all texts, one after another, and where each text's end."""
         words = pc.split_pattern(texts, " ")
-        coded, starts = words.flatten().dictionary_encode(), words.offsets.to_numpy()[:-1]
-        ids, irregular = [], []
-        for i, word in enumerate(coded.dictionary.to_pylist()):
-            try:
-                ids.append(self[word])
-            except self.Irregular:
-                ids.append(())
-                irregular.append(i)
-        which = coded.indices.to_numpy().astype(np.int64)
-        # Texts start without a space, so their first words have entries of their own.
-        odd = np.isin(which, irregular)
+        coded, offsets = words.flatten().dictionary_encode(), words.offsets.to_numpy()
+        distinct, starts = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), offsets[:-1]
+        split, which = self.split, coded.indices.to_numpy().astype(np.int64)
+        found = [[" " + word] if word.isalpha() else split(" " + word) for word in distinct]
+        # A space starts a match unless white space or the end follows; texts with such a space are split as a whole.
+        odd = np.array([not word or self.space(word) is not None for word in distinct], bool)[which]
         odd[starts] = False
-        alone = np.add.reduceat(odd, starts) > 0
-        which[np.repeat(alone, np.diff(words.offsets.to_numpy()))] = len(ids)
-        ids.append(())
-        which[starts] = len(ids) + np.arange(len(texts))
-        ids += [self.encode(t) if whole else self.chunk(t.partition(" ")[0]) for t, whole in zip(texts.to_pylist(), alone.tolist())]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
-        taken = sizes[which]
-        ends = np.cumsum(taken)
-        places = np.repeat((np.cumsum(sizes) - sizes)[which] - (ends - taken), taken) + np.arange(ends[-1])
-        return flat[places], np.add.reduceat(taken, starts).cumsum()
+        whole = np.logical_or.reduceat(odd, starts)
+        # Texts start without a space, so their first words have entries of their own.
+        firsts = [split(texts[i].as_py() if all_of_it else distinct[which[at]]) for i, (all_of_it, at) in enumerate(zip(whole.tolist(), starts.tolist()))]
+        which[np.repeat(whole, np.diff(offsets))] = len(found)
+        which[starts] = len(found) + 1 + np.arange(len(texts))
+        found += [[], *firsts]
+        matches = pa.array(chain.from_iterable(found), pa.string()).dictionary_encode()
+        ids, sizes = self.transducer.encode_all(matches.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist())
+        matches, counts = taken(matches.indices.to_numpy(), np.fromiter(map(len, found), np.int64, len(found)), which)
+        ids, sizes = taken(ids, sizes, matches)
+        return ids, np.r_[0, np.cumsum(sizes)][np.add.reduceat(counts, starts).cumsum()]
 
 
 class StreamingDecoder:
@@ -311,7 +287,7 @@ def _encoder(data: bytes) -> Encoder:
 def pieces(texts: pa.Array) -> Iterator[pa.Array]:
     """``texts`` in stretches of a bounded size; a longer text is alone."""
     first, held = 0, 0
-    for i, size in enumerate(pc.binary_length(texts).to_pylist()):
+    for i, size in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
         if held and held + size > PIECE_BYTES:
             yield texts[first:i]
             first, held = i, 0
@@ -322,7 +298,7 @@ def pieces(texts: pa.Array) -> Iterator[pa.Array]:
 
 @contextmanager
 def collection_paused() -> Iterator[None]:
-    """No garbage collection for a while, which would walk through all states and cached words again and again."""
+    """No garbage collection for a while, which would walk through all states again and again."""
     gc.disable()
     try:
         yield
@@ -340,7 +316,7 @@ def round_trip(spark: SparkSession, path: str):
 
     The file, of a vocabulary's size, goes to the executors as a broadcast. A
     null text counts as an empty one. Texts of any length take memory in
-    proportion to themselves, and the caches of words and states are bounded.
+    proportion to themselves, and the states kept are bounded.
     """
     file = spark.sparkContext.broadcast(read_bytes(spark, path))
 
@@ -349,8 +325,8 @@ def round_trip(spark: SparkSession, path: str):
         encoder = _encoder(file.value)
         with collection_paused():
             for batch in texts:
-                for piece in pieces(pc.fill_null(batch, "")):
-                    ids, ends = encoder.encode_all(piece)
+                for piece in pieces(batch):
+                    ids, ends = encoder.encode_all(pc.fill_null(piece, ""))
                     decoded = []
                     for own in np.split(ids, ends[:-1]):
                         decoder = StreamingDecoder(encoder.transducer.tokens)
@@ -358,6 +334,7 @@ def round_trip(spark: SparkSession, path: str):
                         decoded.append("".join([*parts, decoder.finish()]))
                     lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(ids))
                     yield pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
+                pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
     return coded
 
